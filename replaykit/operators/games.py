@@ -418,14 +418,15 @@ def pair_grenades(grenades: DataFrame, tick_rate: int = TICK_RATE) -> DataFrame:
 
 # --- D12 cap_damage ---------------------------------------------------------------------------
 
-def cap_damage(damages: DataFrame, hp: int = 100, armor: int = 100) -> DataFrame:
+def cap_damage(damages: DataFrame, hp: int = 100, armor: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Cap each hit's health and armour damage at what the victim had left in the round.
 
     Hits of a victim in a round are ordered by (tick, pos). The capped amounts
     come from running sums and maxima, so each victim-round is one window pass.
     """
     key = (*ROUND, "victimSteamID")
-    rows = distinct_rows(damages, ["roundNum", "victimSteamID", "tick", "hpDamage", "armorDamage"],
+    carry = [c for c in carry if c not in ("roundNum", "victimSteamID", "tick", "hpDamage", "armorDamage")]
+    rows = distinct_rows(damages, ["roundNum", "victimSteamID", "tick", "hpDamage", "armorDamage", *carry],
                          cluster_by=key)
     ok = _all_not_null(["tick", "roundNum", "victimSteamID"])
     w = Window.partitionBy(*key).orderBy("tick", "pos").rowsBetween(*UNBOUNDED_TO_HERE)
@@ -439,9 +440,10 @@ def cap_damage(damages: DataFrame, hp: int = 100, armor: int = 100) -> DataFrame
     capped = timed.select(
         *ROW_ID,
         F.when(F.col("hpDamage").isNotNull(), F.col("_t_hpDamage")).cast("int").alias("hpDamageTaken"),
-        F.when(F.col("armorDamage").isNotNull(), F.col("_t_armorDamage")).cast("int").alias("armorDamageTaken"))
+        F.when(F.col("armorDamage").isNotNull(), F.col("_t_armorDamage")).cast("int").alias("armorDamageTaken"),
+        *carry)
     rest = rows.filter(~ok).select(*ROW_ID, F.lit(None).cast("int").alias("hpDamageTaken"),
-                                   F.lit(None).cast("int").alias("armorDamageTaken"))
+                                   F.lit(None).cast("int").alias("armorDamageTaken"), *carry)
     return capped.unionByName(rest)
 
 
@@ -558,5 +560,4 @@ def classify_weapons(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     cat = catalog.select("weapon", F.col("weapon_class").alias("weaponClass")).dropDuplicates(["weapon"])
     rows = events.distinct()
-    return rows.join(broadcast_if_small(cat), "weapon", "left").select(
-        "table_name", "archive", "demo", "pos", "weapon", "weaponClass")
+    return rows.join(broadcast_if_small(cat), "weapon", "left").select(*events.columns, "weaponClass")
