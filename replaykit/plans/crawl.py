@@ -107,26 +107,34 @@ def extract_demo(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> tuple[Da
     return good, bad
 
 
-def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Resolved:
+def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame | None = None) -> Resolved:
     """Follow each day's listing to statistics pages, match pages and download links.
 
-    Days are the listing pages present in the page store. A day whose listing,
-    statistics or match page is absent or not status 200, or lacks a required
-    anchor or attribute, yields no rows and one reject (its first failure in
-    listing order). Listing order and repeated links are kept; links without a
-    download link are dropped.
+    Days are the listing pages present in the page store (optionally only those in
+    ``days``). A day whose listing, statistics or match page is absent or not
+    status 200, or lacks a required anchor or attribute, yields no rows and one
+    reject (its first failure in listing order). Listing order and repeated links
+    are kept; links without a download link are dropped. Only pages reachable
+    from the wanted listings are parsed.
     """
-    listings = listing_pages(pages, base_url).select("ds", "url", "status")
-    rows, faulty = extract_listing(pages, base_url)
-    links = page_link_table(pages.filter(F.col("status") == 200))
+    listings = listing_pages(pages, base_url)
+    if days is not None:
+        listings = listings.join(days.select("ds").distinct(), "ds", "left_semi")
+    rows, faulty = extract_listing(listings.drop("ds"), base_url)
     status = pages.select("url", "status")
 
+    def links_of(urls: DataFrame) -> DataFrame:
+        wanted = pages.filter(F.col("status") == 200).join(urls.distinct(), "url", "left_semi")
+        return page_link_table(wanted)
+
+    stats_links = links_of(rows.select("url"))
     s = (rows.withColumnRenamed("url", "stats_url")
          .join(status.withColumnRenamed("url", "stats_url").withColumnRenamed("status", "s_status"), "stats_url", "left")
-         .join(links.select(F.col("url").alias("stats_url"), F.col("match_href")), "stats_url", "left")
+         .join(stats_links.select(F.col("url").alias("stats_url"), F.col("match_href")), "stats_url", "left")
          .withColumn("match_url", F.when(F.col("match_href").isNotNull(), absolute_url(base_url, "match_href"))))
+    match_links = links_of(s.select(F.col("match_url").alias("url")).filter(F.col("url").isNotNull()))
     m = (s.join(status.withColumnRenamed("url", "match_url").withColumnRenamed("status", "m_status"), "match_url", "left")
-         .join(links.select(F.col("url").alias("match_url"), "has_stream_box", "demo_link"), "match_url", "left"))
+         .join(match_links.select(F.col("url").alias("match_url"), "has_stream_box", "demo_link"), "match_url", "left"))
     failure = (
         F.when(F.col("s_status").isNull() | (F.col("s_status") != 200),
                F.struct(F.lit(STAGE_MATCH_PAGES).alias("stage"), F.col("stats_url").alias("item"),

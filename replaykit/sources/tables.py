@@ -27,3 +27,25 @@ def read_events(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_all_events(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_events(spark, tables_dir, name) for name in EVENT_TABLES}
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read one input table as a file stream: new files are picked up as they land.
+
+    A table stored as a folder streams that folder; a table stored as one file
+    streams the tables folder filtered to that file name. The schema is taken
+    from the table once, never inferred per file.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
