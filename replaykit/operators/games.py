@@ -472,30 +472,30 @@ def round_scores(rounds: DataFrame) -> DataFrame:
     """Winner, loser and both scores before and after every round, counted per team
     so they survive side swaps.
 
-    Each round contributes a win event for its winning team and a score lookup for
-    each of its two teams; a running count per (game, team) answers the lookups.
+    Each kept round emits a score lookup for each of its two teams and a win event
+    for its winning team; a running count per (game, team) answers the lookups.
+    Everything runs inside one partitioning by game (one shuffle).
     """
     kept = winner_columns(kept_rounds(rounds, ["tTeam", "ctTeam", "winningSide"]))
-    lookups = kept.select(*ROUND, F.explode(F.array(
-        F.struct(F.lit("t").alias("_side"), F.col("tTeam").alias("_team")),
-        F.struct(F.lit("ct").alias("_side"), F.col("ctTeam").alias("_team")))).alias("_l"),
-        F.lit(0).alias("_kind"), F.lit(0).alias("_win")).select(*ROUND, "_l._side", "_l._team", "_kind", "_win")
-    wins = kept.filter(F.col("winningTeam").isNotNull()).select(
-        *ROUND, F.lit(None).cast("string").alias("_side"), F.col("winningTeam").alias("_team"),
-        F.lit(1).alias("_kind"), F.lit(1).alias("_win"))
+    info = F.struct("winningTeam", "losingTeam", "winningSide")
+    events = kept.select(*ROUND, F.explode(F.array(
+        F.struct(F.lit("t").alias("_side"), F.col("tTeam").alias("_team"), F.lit(0).alias("_kind"), info.alias("_info")),
+        F.struct(F.lit("ct").alias("_side"), F.col("ctTeam").alias("_team"), F.lit(0).alias("_kind"), info.alias("_info")),
+        F.struct(F.lit(None).cast("string").alias("_side"), F.col("winningTeam").alias("_team"), F.lit(1).alias("_kind"),
+                 F.lit(None).cast(kept.select(info.alias("i")).schema["i"].dataType).alias("_info")))).alias("_e")
+    ).select(*ROUND, "_e.*").filter((F.col("_kind") == 0) | F.col("_team").isNotNull())
     w = (Window.partitionBy(*GAME, "_team").orderBy("roundNum", "_kind").rowsBetween(*UNBOUNDED_TO_HERE))
-    counted = (lookups.unionByName(wins).withColumn("_before", F.sum("_win").over(w))
-               .filter(F.col("_kind") == 0)
+    counted = (events.withColumn("_before", F.sum("_kind").over(w)).filter(F.col("_kind") == 0)
                .withColumn("_before", F.when(F.col("_team").isNull(), F.lit(0)).otherwise(F.col("_before"))))
     scores = counted.groupBy(*ROUND).agg(
         F.max(F.when(F.col("_side") == "t", F.col("_before"))).alias("tScore"),
-        F.max(F.when(F.col("_side") == "ct", F.col("_before"))).alias("ctScore"))
-    out = kept.join(scores, list(ROUND))
-    return out.select(
-        *ROUND, "winningTeam", "losingTeam",
+        F.max(F.when(F.col("_side") == "ct", F.col("_before"))).alias("ctScore"),
+        F.first("_info").alias("_info"))
+    return scores.select(
+        *ROUND, "_info.winningTeam", "_info.losingTeam",
         F.col("tScore").cast("int").alias("tScore"), F.col("ctScore").cast("int").alias("ctScore"),
-        (F.col("tScore") + F.when(F.col("winningSide") == "T", 1).otherwise(0)).cast("int").alias("endTScore"),
-        (F.col("ctScore") + F.when(F.col("winningSide") == "CT", 1).otherwise(0)).cast("int").alias("endCTScore"))
+        (F.col("tScore") + F.when(F.col("_info.winningSide") == "T", 1).otherwise(0)).cast("int").alias("endTScore"),
+        (F.col("ctScore") + F.when(F.col("_info.winningSide") == "CT", 1).otherwise(0)).cast("int").alias("endCTScore"))
 
 
 # --- D14 round_economy ------------------------------------------------------------------------
@@ -527,11 +527,17 @@ def round_economy(states: DataFrame) -> DataFrame:
 
 # --- D15 team_frames --------------------------------------------------------------------------
 
-def team_frames(states: DataFrame) -> DataFrame:
-    """Per tick and side: team name, living players, their equipment value and utility."""
+def team_frames(states: DataFrame, with_lineage: bool = False) -> DataFrame:
+    """Per tick and side: team name, living players, their equipment value and utility.
+
+    With ``with_lineage`` the day (smallest ``ds``) and game time (smallest
+    ``seconds``) of the tick are added, as the Frames table stores them.
+    """
     key = (*ROUND, "tick")
     cols = ["roundNum", "tick", "side", "teamName", "isAlive", "equipmentValue",
             "flashGrenades", "smokeGrenades", "heGrenades", "fireGrenades"]
+    if with_lineage:
+        cols += ["ds", "seconds"]
     rows = distinct_rows(states.filter(F.col("tick").isNotNull() & F.col("roundNum").isNotNull()),
                          cols, cluster_by=key)
     utility = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("flashGrenades", "smokeGrenades", "heGrenades", "fireGrenades"))
@@ -545,6 +551,8 @@ def team_frames(states: DataFrame) -> DataFrame:
             F.sum(F.when(on & alive, 1).otherwise(0)).cast("int").alias(f"{p}AlivePlayers"),
             F.sum(F.when(on & alive, utility).otherwise(0)).cast("int").alias(f"{p}Utility"),
         ]
+    if with_lineage:
+        aggs += [F.min("ds").alias("ds"), F.min("seconds").alias("seconds")]
     return rows.groupBy(*key).agg(*aggs)
 
 

@@ -24,28 +24,37 @@ def _enemy():
 
 
 def game_summary(rounds: DataFrame) -> DataFrame:
-    """Per game: map, teams, winner and final round score (see ``game_results``)."""
+    """Per game: map, teams, winner and final round score (see ``game_results``).
+
+    Each kept round emits one row per team side and one per win; all steps run
+    inside one partitioning by game.
+    """
     kept = g.winner_columns(g.kept_rounds(rounds, ["mapName", "tTeam", "ctTeam", "winningSide"]))
-    maps = kept.groupBy(*GAME).agg(F.min_by("mapName", "roundNum").alias("map_name"))
-    sides = kept.select(*GAME, F.explode(F.array("tTeam", "ctTeam")).alias("team"),
-                        F.lit(1).alias("_is_team"), F.lit(0).alias("_win"))
-    won = kept.select(*GAME, F.col("winningTeam").alias("team"), F.lit(0).alias("_is_team"), F.lit(1).alias("_win"))
-    per_team = (sides.unionByName(won).filter(F.col("team").isNotNull())
-                .groupBy(*GAME, "team").agg(F.max("_is_team").alias("_is_team"), F.sum("_win").alias("wins"))
-                .filter(F.col("_is_team") == 1))
-    ranked = per_team.withColumn("_top", F.max("wins").over(Window.partitionBy(*GAME)))
+    first = F.struct("roundNum", "mapName")
+    events = kept.select(*GAME, F.explode(F.array(
+        F.struct(F.col("tTeam").alias("team"), F.lit(1).alias("_is_team"), F.lit(0).alias("_win"), first.alias("_f")),
+        F.struct(F.col("ctTeam").alias("team"), F.lit(1).alias("_is_team"), F.lit(0).alias("_win"), first.alias("_f")),
+        F.struct(F.col("winningTeam").alias("team"), F.lit(0).alias("_is_team"), F.lit(1).alias("_win"),
+                 first.alias("_f")))).alias("_e")).select(*GAME, "_e.*")
+    per_team = (events.groupBy(*GAME, "team")
+                .agg(F.max("_is_team").alias("_is_team"), F.sum("_win").alias("wins"), F.min("_f").alias("_f")))
+    team = (F.col("_is_team") == 1) & F.col("team").isNotNull()
+    ranked = per_team.withColumn("_top", F.max(F.when(team, F.col("wins"))).over(Window.partitionBy(*GAME)))
+    top = team & (F.col("wins") == F.col("_top"))
     summary = ranked.groupBy(*GAME).agg(
-        F.max("wins").alias("winner_rounds"), F.min("wins").alias("_lo"), F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(F.col("wins") == F.col("_top"), 1).otherwise(0)).alias("_n_top"),
-        F.max(F.when(F.col("wins") == F.col("_top"), F.col("team"))).alias("_top_team"),
-        F.sort_array(F.collect_list("team")).alias("teams"))
-    out = maps.join(summary, list(GAME), "left")
-    return out.select(
-        *GAME, "map_name",
+        F.min("_f").alias("_f"),
+        F.max(F.when(team, F.col("wins"))).alias("winner_rounds"),
+        F.min(F.when(team, F.col("wins"))).alias("_lo"),
+        F.sum(team.cast("int")).alias("_n"),
+        F.sum(top.cast("int")).alias("_n_top"),
+        F.max(F.when(top, F.col("team"))).alias("_top_team"),
+        F.sort_array(F.collect_list(F.when(team, F.col("team")))).alias("teams"))
+    return summary.select(
+        *GAME, F.col("_f.mapName").alias("map_name"),
         F.when(F.col("_n_top") == 1, F.col("_top_team")).alias("winner"),
         F.col("winner_rounds").cast("long").alias("winner_rounds"),
         F.when(F.col("_n") == 1, F.lit(0)).otherwise(F.col("_lo")).cast("long").alias("loser_rounds"),
-        F.coalesce("teams", F.array().cast("array<string>")).alias("teams"))
+        "teams")
 
 
 def game_results(rounds: DataFrame) -> DataFrame:
@@ -308,3 +317,16 @@ def team_elo_ratings(rounds: DataFrame, k_factor: float = 32.0, start: float = 1
                              "n_games": [played[t] for t in ratings]})
 
     return grouped.groupBy("label").applyInPandas(replay, "team STRING, rating DOUBLE, n_games BIGINT")
+
+
+def multi_kill_rounds(kills: DataFrame) -> DataFrame:
+    """Per player: rounds with at least one enemy kill and rounds with 2, 3, 4 and
+    5 or more enemy kills. Counts per (round, player) combine map-side."""
+    k = distinct_rows(kills, ["roundNum", "attackerSteamID", "attackerSide", "victimSide"]).filter(
+        F.col("roundNum").isNotNull() & F.col("attackerSteamID").isNotNull() & _enemy())
+    per_round = k.groupBy(*ROUND, "attackerSteamID").agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    return (per_round.groupBy(F.col("attackerSteamID").alias("steamID"))
+            .agg(F.count(F.lit(1)).alias("n_rounds_with_kills"),
+                 F.sum((n == 2).cast("long")).alias("n_2k"), F.sum((n == 3).cast("long")).alias("n_3k"),
+                 F.sum((n == 4).cast("long")).alias("n_4k"), F.sum((n >= 5).cast("long")).alias("n_5k")))

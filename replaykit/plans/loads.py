@@ -126,6 +126,28 @@ INGEST_DAYS_SQL = (
 )
 
 
+LOAD_FRAMES_SQL = """
+WITH r AS (SELECT DISTINCT archive, demo, pos, ds, roundNum, tick, seconds, side, teamName, isAlive, equipmentValue,
+                  coalesce(flashGrenades, 0) + coalesce(smokeGrenades, 0) + coalesce(heGrenades, 0)
+                  + coalesce(fireGrenades, 0) AS utility
+           FROM player_frames WHERE tick IS NOT NULL AND roundNum IS NOT NULL),
+t AS (SELECT archive, demo, roundNum, tick, min(ds) AS ds, min(seconds) AS seconds,
+  min(CASE WHEN side = 'CT' THEN teamName END) AS ctTeamName,
+  CAST(coalesce(sum(CASE WHEN side = 'CT' AND isAlive THEN coalesce(equipmentValue, 0) END), 0) AS INTEGER) AS ctEqVal,
+  CAST(count(*) FILTER (WHERE side = 'CT' AND isAlive) AS INTEGER) AS ctAlivePlayers,
+  CAST(coalesce(sum(CASE WHEN side = 'CT' AND isAlive THEN utility END), 0) AS INTEGER) AS ctUtility,
+  min(CASE WHEN side = 'T' THEN teamName END) AS tTeamName,
+  CAST(coalesce(sum(CASE WHEN side = 'T' AND isAlive THEN coalesce(equipmentValue, 0) END), 0) AS INTEGER) AS tEqVal,
+  CAST(count(*) FILTER (WHERE side = 'T' AND isAlive) AS INTEGER) AS tAlivePlayers,
+  CAST(coalesce(sum(CASE WHEN side = 'T' AND isAlive THEN utility END), 0) AS INTEGER) AS tUtility
+  FROM r GROUP BY archive, demo, roundNum, tick),
+m AS (SELECT *, """ + MATCH_ID_SQL + """ AS matchID,
+             row_number() OVER (PARTITION BY """ + MATCH_ID_SQL + """, tick, roundNum ORDER BY archive, demo) AS rn FROM t)
+SELECT ds, matchID, roundNum, tick, seconds, ctTeamName, ctEqVal, ctAlivePlayers, ctUtility, tTeamName, tEqVal,
+       tAlivePlayers, tUtility FROM m WHERE rn = 1
+"""
+
+
 # --- jobs ------------------------------------------------------------------------------
 
 def load_into_fresh_target(spark: SparkSession, tables_dir: str, table: str,
@@ -187,6 +209,26 @@ def load_player_frames_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_into_fresh_target(spark, tables_dir, "player_frames", keys="wide")
 
 
+def load_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the Frames table, which the parsed tables never load, from player states.
+
+    Team state per tick and side comes from ``team_frames``; the match id is
+    stamped from the archive and the first game (by archive, demo) wins each
+    declared key ``(matchID, tick, roundNum)``.
+    """
+    from ..operators.dedup import dedup_first
+    from ..operators.games import team_frames
+    from ..schemas import FRAMES
+
+    location = new_run_folder(spark, "load-frames")
+    rows = team_frames(read_events(spark, tables_dir, "player_frames"), with_lineage=True)
+    stamped = rows.withColumn("matchID", match_id_from_path("archive"))
+    kept = dedup_first(stamped, FRAMES.key, ("archive", "demo"))
+    create_tables(spark, location, ["frames"])
+    insert_ignore(spark, kept.select(*FRAMES.columns, "archive", "demo"), location, "frames")
+    return read_target(spark, location, "frames")
+
+
 def kill_counts_after_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the same kills twice, then count stored kills per day, match and map.
 

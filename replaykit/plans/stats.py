@@ -192,6 +192,18 @@ FROM o GROUP BY mapName
 """
 
 
+MULTI_KILL_ROUNDS_SQL = """
+WITH k AS (SELECT DISTINCT archive, demo, pos, roundNum, attackerSteamID, attackerSide, victimSide FROM kills
+           WHERE roundNum IS NOT NULL AND attackerSteamID IS NOT NULL AND attackerSide IS NOT NULL
+             AND victimSide IS NOT NULL AND attackerSide <> victimSide),
+r AS (SELECT archive, demo, roundNum, attackerSteamID, count(*) AS n FROM k GROUP BY ALL)
+SELECT attackerSteamID AS steamID, count(*) AS n_rounds_with_kills, count(*) FILTER (WHERE n = 2) AS n_2k,
+       count(*) FILTER (WHERE n = 3) AS n_3k, count(*) FILTER (WHERE n = 4) AS n_4k,
+       count(*) FILTER (WHERE n >= 5) AS n_5k
+FROM r GROUP BY attackerSteamID
+"""
+
+
 def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's winner (NULL on a tie) and final round score."""
     return s.game_results(read_events(spark, tables_dir, "rounds"))
@@ -272,3 +284,8 @@ def round_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team Elo ratings from all game results in time order."""
     return s.team_elo_ratings(read_events(spark, tables_dir, "rounds"))
+
+
+def multi_kill_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, rounds with two, three, four and five or more enemy kills."""
+    return s.multi_kill_rounds(read_events(spark, tables_dir, "kills"))

@@ -25,6 +25,7 @@ CASES = [
     (loads.key_collisions, loads.KEY_COLLISIONS_SQL),
     (loads.reload_same_batch, loads.RELOAD_SAME_BATCH_SQL),
     (loads.ingest_days, loads.INGEST_DAYS_SQL),
+    (loads.load_frames, loads.LOAD_FRAMES_SQL),
 ]
 
 

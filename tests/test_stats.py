@@ -24,6 +24,7 @@ CASES = [
     (stats.average_damage_per_round, stats.AVERAGE_DAMAGE_PER_ROUND_SQL),
     (stats.headshot_rate_by_weapon, stats.HEADSHOT_RATE_BY_WEAPON_SQL),
     (stats.position_heatmap, stats.POSITION_HEATMAP_SQL),
+    (stats.multi_kill_rounds, stats.MULTI_KILL_ROUNDS_SQL),
 ]
 
 
