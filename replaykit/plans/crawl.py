@@ -33,6 +33,7 @@ class Resolved:
 
     links: DataFrame     # ds, pos, stats_url, match_url, demo_url
     rejects: DataFrame   # ds, stage, item, reason
+    visited: DataFrame   # ds, url: every listing, statistics and match URL a day asked for
 
 
 # --- days, listing URLs and page lookups ------------------------------------------------
@@ -114,18 +115,35 @@ def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame
     ``days``). A day whose listing, statistics or match page is absent or not
     status 200, or lacks a required anchor or attribute, yields no rows and one
     reject (its first failure in listing order). Listing order and repeated links
-    are kept; links without a download link are dropped. Only pages reachable
-    from the wanted listings are parsed.
+    are kept; links without a download link are dropped.
+
+    Only pages reachable from the wanted listings are parsed, each once: every
+    hop's extraction is checkpointed into the shared folder, so the links, the
+    rejects and the visited URLs all read the same small results.
     """
     listings = listing_pages(pages, base_url)
     if days is not None:
         listings = listings.join(days.select("ds").distinct(), "ds", "left_semi")
-    rows, faulty = extract_listing(listings.drop("ds"), base_url)
+    listings = listings.select("ds", "url", "status", "html")
+    ok_listings = listings.filter(F.col("status") == 200)
+    rows_all = listing_rows(parse_html(ok_listings, tags=("tr", "td", "a")))
+    w = Window.partitionBy("url")
+    hop1 = (rows_all.withColumn("_bad", F.max(F.col("href").isNull().cast("int")).over(w))
+            .withColumn("pos", (F.row_number().over(w.orderBy("row_pos")) - 1).cast("int"))
+            .join(ok_listings.select("url", "ds"), "url")
+            .select("ds", F.col("url").alias("listing_url"), "pos", "row_pos", "_bad",
+                    F.when(F.col("href").isNotNull(), absolute_url(base_url, "href")).alias("stats_url"))
+            .checkpoint(eager=True))
+    rows = hop1.filter(F.col("_bad") == 0).select("ds", "pos", F.col("stats_url").alias("url"))
+    faulty = (hop1.filter(F.col("_bad") == 1).groupBy("ds", "listing_url").agg(F.min("row_pos").alias("_row"))
+              .select("ds", F.lit(STAGE_LIST).alias("stage"), F.col("listing_url").alias("item"),
+                      F.format_string("listing row at element %d has no date cell, anchor or href", "_row")
+                      .alias("reason")))
     status = pages.select("url", "status")
 
     def links_of(urls: DataFrame) -> DataFrame:
         wanted = pages.filter(F.col("status") == 200).join(urls.distinct(), "url", "left_semi")
-        return page_link_table(wanted)
+        return page_link_table(wanted).checkpoint(eager=True)
 
     stats_links = links_of(rows.select("url"))
     s = (rows.withColumnRenamed("url", "stats_url")
@@ -135,6 +153,10 @@ def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame
     match_links = links_of(s.select(F.col("match_url").alias("url")).filter(F.col("url").isNotNull()))
     m = (s.join(status.withColumnRenamed("url", "match_url").withColumnRenamed("status", "m_status"), "match_url", "left")
          .join(match_links.select(F.col("url").alias("match_url"), "has_stream_box", "demo_link"), "match_url", "left"))
+    visited = (listings.select("ds", "url")
+               .unionByName(hop1.filter(F.col("stats_url").isNotNull()).select("ds", F.col("stats_url").alias("url")))
+               .unionByName(s.filter(F.col("match_url").isNotNull()).select("ds", F.col("match_url").alias("url")))
+               .distinct())
     failure = (
         F.when(F.col("s_status").isNull() | (F.col("s_status") != 200),
                F.struct(F.lit(STAGE_MATCH_PAGES).alias("stage"), F.col("stats_url").alias("item"),
@@ -162,7 +184,7 @@ def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame
     rejects = listing_rejects.unionByName(faulty).unionByName(row_rejects)
     # A day already rejected at its listing has no rows, so each day has one reject at most.
     bad_days = rejects.select("ds").distinct()
-    return Resolved(links=good_links.join(bad_days, "ds", "left_anti"), rejects=rejects)
+    return Resolved(links=good_links.join(bad_days, "ds", "left_anti"), rejects=rejects, visited=visited)
 
 
 def download_report_for(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

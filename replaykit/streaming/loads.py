@@ -33,7 +33,10 @@ def _mark(spark: SparkSession, markers: str, table: str, batch_id: int) -> None:
 def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "reference",
                   counts_path: str | None = None):
     """The ``foreachBatch`` function that loads one micro-batch of a parsed table."""
-    markers = f"{location}/_stream_batches"
+    # Each table has its own marker and reject folders, so the streams of several
+    # tables can run at once without sharing an output directory.
+    markers = f"{location}/_stream_batches/{table}"
+    rejects = f"{location}/_rejects/table={table}"
     spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(markers)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -55,29 +58,36 @@ def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "r
             (fresh.groupBy("ds", "matchID").agg(F.count(F.lit(1)).alias("n_new"))
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("append").parquet(counts_path))
-        plan.rejects.write.mode("append").partitionBy("ds").parquet(f"{location}/_rejects")
+        plan.rejects.write.mode("append").partitionBy("ds").parquet(rejects)
         _mark(spark, markers, table, batch_id)
 
     return run
 
 
+def start_load_stream(spark: SparkSession, source: DataFrame, table: str, location: str, checkpoint: str,
+                      keys: str = "reference", counts_path: str | None = None):
+    """Start draining ``source`` into the target table (``availableNow``)."""
+    create_tables(spark, location, [table])
+    return (source.writeStream.foreachBatch(load_batch_fn(spark, table, location, keys, counts_path))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            .start())
+
+
 def run_load_stream(spark: SparkSession, source: DataFrame, table: str, location: str, checkpoint: str,
                     keys: str = "reference", counts_path: str | None = None) -> None:
-    """Drain ``source`` into the target table (``availableNow``) and wait for it."""
-    create_tables(spark, location, [table])
-    query = (source.writeStream.foreachBatch(load_batch_fn(spark, table, location, keys, counts_path))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    """Drain ``source`` into the target table and wait for it."""
+    start_load_stream(spark, source, table, location, checkpoint, keys, counts_path).awaitTermination()
 
 
 def ingest_stream_into(spark: SparkSession, tables_dir: str, location: str, restarts: int = 1) -> DataFrame:
-    """Stream all eight parsed tables into their targets; run once more per restart
-    from the same checkpoints (which finds nothing new) and return row counts."""
+    """Stream all eight parsed tables into their targets, one concurrent stream per
+    table; run once more per restart from the same checkpoints (which finds
+    nothing new) and return row counts."""
     for _ in range(1 + restarts):
-        for table in TABLES:
-            run_load_stream(spark, stream_table(spark, tables_dir, table), table, location,
-                            f"{location}/_checkpoints/{table}")
+        running = [start_load_stream(spark, stream_table(spark, tables_dir, table), table, location,
+                                     f"{location}/_checkpoints/{table}") for table in TABLES]
+        for query in running:
+            query.awaitTermination()
     counts = [(t, read_target(spark, location, t).count()) for t in TABLES]
     return spark.createDataFrame(counts, "table_name STRING, n_rows BIGINT")
 

@@ -36,13 +36,9 @@ def report_batch_fn(spark: SparkSession, location: str, base_url: str = DEFAULT_
         days = listed.unionByName(touched).distinct().persist()
         try:
             r = resolve(pages, base_url, days)
-            seen = (listing_pages(pages, base_url).join(days, "ds", "left_semi").select("ds", "url")
-                    .unionByName(r.links.select("ds", F.col("stats_url").alias("url")))
-                    .unionByName(r.links.select("ds", F.col("match_url").alias("url"))))
             # Statistics and match pages of rejected days are visited too: a later
             # arrival of one of them must re-trigger its day.
-            wanted = _visited_urls(pages, base_url, days)
-            seen.unionByName(wanted).distinct().write.mode("append").parquet(visits)
+            r.visited.write.mode("append").parquet(visits)
             accepted = days.join(r.rejects.select("ds").distinct(), "ds", "left_anti")
             per_day = (r.links.groupBy("ds")
                        .agg(F.count(F.lit(1)).alias("n_demos"),
@@ -59,21 +55,6 @@ def report_batch_fn(spark: SparkSession, location: str, base_url: str = DEFAULT_
     return run
 
 
-def _visited_urls(pages: DataFrame, base_url: str, days: DataFrame) -> DataFrame:
-    """Every statistics and match URL a day's resolution asks for, found or not."""
-    from ..operators.html import html_elements, listing_rows, page_links
-    from ..functions.columns import absolute_url
-
-    listings = listing_pages(pages, base_url).join(days, "ds", "left_semi").filter(F.col("status") == 200)
-    rows = listing_rows(html_elements(listings, tags=("tr", "td", "a"))).filter(F.col("href").isNotNull())
-    stats = rows.join(listings.select("url", "ds"), "url").select("ds", absolute_url(base_url, "href").alias("url"))
-    ok = pages.filter(F.col("status") == 200).join(stats.select("url").distinct(), "url", "left_semi")
-    links = page_links(html_elements(ok, tags=("a",))).filter(F.col("match_href").isNotNull())
-    match = (stats.join(links.select("url", "match_href"), "url")
-             .select("ds", absolute_url(base_url, "match_href").alias("url")))
-    return stats.unionByName(match)
-
-
 def stream_download_report_into(spark: SparkSession, tables_dir: str, location: str,
                                 base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Drain the crawled pages stream into the report and return the report."""
