@@ -261,18 +261,24 @@ def team_components(games: DataFrame, max_iterations: int = 64) -> DataFrame:
     met (even indirectly) get different labels and can be rated independently.
     """
     edges = games.select(F.col("team_a").alias("a"), F.col("team_b").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    edges = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+             .checkpoint(eager=True))
     labels = edges.select(F.col("a").alias("team")).distinct().withColumn("label", F.col("team"))
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         proposed = (edges.join(labels.withColumnRenamed("team", "b"), "b")
                     .groupBy(F.col("a").alias("team")).agg(F.min("label").alias("cand")))
-        updated = (labels.join(proposed, "team", "left")
-                   .select("team", F.least("label", F.coalesce("cand", F.col("label"))).alias("label")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "team").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        hop = (labels.join(proposed, "team", "left")
+               .select("team", F.least("label", F.coalesce("cand", F.col("label"))).alias("label")))
+        # Pointer jumping: take the label of the label, halving the distance to
+        # the component's smallest name each round.
+        jumped = (hop.join(hop.select(F.col("team").alias("label"), F.col("label").alias("_via")), "label", "left")
+                  .select("team", F.least("label", F.coalesce("_via", F.col("label"))).alias("label"),
+                  ))
+        updated = (jumped.join(labels.withColumnRenamed("label", "_old"), "team")
+                   .withColumn("_changed", F.col("label") != F.col("_old"))
+                   .select("team", "label", "_changed").checkpoint(eager=True))
+        labels = updated.select("team", "label")
+        if not updated.filter("_changed").limit(1).collect():
             break
     return labels
 

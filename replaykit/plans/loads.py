@@ -6,6 +6,7 @@ returns what it reads back, so the result is what a later reader would see.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -243,17 +244,29 @@ def kill_counts_after_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("ds", "matchID", "mapName").agg(F.count(F.lit(1)).alias("n_kills")))
 
 
+def for_each_table(fn, tables=tuple(TABLES), workers: int = 8) -> list:
+    """Run ``fn(table)`` for independent tables as concurrent Spark jobs.
+
+    Each table has its own target and reject folders, so the jobs never share
+    an output directory; the scheduler interleaves their tasks on the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, len(tables))) as pool:
+        return list(pool.map(fn, tables))
+
+
 def reload_same_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every table twice in full into empty targets and count rows after each load."""
     location = new_run_folder(spark, "reload")
-    counts = []
-    for table in TABLES:
+
+    def twice(table: str) -> tuple[str, int, int]:
         rows = read_events(spark, tables_dir, table)
         sizes = []
         for _ in range(2):
-            load_table(spark, rows, location, table)
+            load_table(spark, rows, location, table, rejects_path=f"{location}/_rejects/table={table}")
             sizes.append(read_target(spark, location, table).count())
-        counts.append((table, sizes[0], sizes[1]))
+        return table, sizes[0], sizes[1]
+
+    counts = for_each_table(twice)
     return spark.createDataFrame(counts, "table_name STRING, rows_first BIGINT, rows_second BIGINT")
 
 
@@ -283,19 +296,19 @@ def ingest_days(spark: SparkSession, tables_dir: str, location: str | None = Non
     """
     location = location or new_run_folder(spark, "ingest")
     create_tables(spark, location)
-    inserted = []
-    before = {}
-    for table in TABLES:
-        before[table] = _counts_by_day(read_target(spark, location, table), table)
-    for table in TABLES:
-        rows = read_events(spark, tables_dir, table)
-        plan = plan_load(rows, table)
+
+    def load_one(table: str) -> DataFrame:
+        # Counts before the append are materialised first; the new rows per day
+        # are the difference after it.
+        before = _counts_by_day(read_target(spark, location, table), table).checkpoint(eager=True)
+        plan = plan_load(read_events(spark, tables_dir, table), table)
         insert_ignore(spark, plan.kept, location, table)
-        plan.rejects.write.mode("append").partitionBy("ds").parquet(f"{location}/_rejects")
-    for table in TABLES:
+        plan.rejects.write.mode("append").partitionBy("ds").parquet(f"{location}/_rejects/table={table}")
         after = _counts_by_day(read_target(spark, location, table), table)
-        inserted.append(after.join(before[table].withColumnRenamed("n", "n0"), ["ds", "table_name"], "left")
-                        .select("ds", "table_name", (F.col("n") - F.coalesce("n0", F.lit(0))).alias("n")))
+        return (after.join(before.withColumnRenamed("n", "n0"), ["ds", "table_name"], "left")
+                .select("ds", "table_name", (F.col("n") - F.coalesce("n0", F.lit(0))).alias("n")))
+
+    inserted = for_each_table(load_one)
     days = reduce(lambda a, b: a.union(b),
                   [read_events(spark, tables_dir, t).select("ds").distinct() for t in TABLES]).distinct()
     grid = days.select("ds", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("table_name"))
