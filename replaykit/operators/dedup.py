@@ -76,7 +76,10 @@ def new_rows(batch: DataFrame, existing: DataFrame, key: Sequence[str], null_saf
     """
     stored = existing.select(*key).distinct()
     if not null_safe:
-        return batch.join(stored, list(key), "left_anti")
+        # Rows with a NULL key part are always new; keeping them out of the join
+        # also keeps them from hashing into one shuffle partition.
+        keyed = batch.filter(~any_null(key)).join(stored, list(key), "left_anti")
+        return keyed.unionByName(batch.filter(any_null(key)))
     b, s = batch.alias("b"), stored.alias("s")
     cond = reduce(lambda a, c: a & c, [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in key])
     return b.join(s, cond, "left_anti").select(*[F.col(f"b.{c}") for c in batch.columns])

@@ -272,8 +272,7 @@ def team_components(games: DataFrame, max_iterations: int = 64) -> DataFrame:
         # Pointer jumping: take the label of the label, halving the distance to
         # the component's smallest name each round.
         jumped = (hop.join(hop.select(F.col("team").alias("label"), F.col("label").alias("_via")), "label", "left")
-                  .select("team", F.least("label", F.coalesce("_via", F.col("label"))).alias("label"),
-                  ))
+                  .select("team", F.least("label", F.coalesce("_via", F.col("label"))).alias("label")))
         updated = (jumped.join(labels.withColumnRenamed("label", "_old"), "team")
                    .withColumn("_changed", F.col("label") != F.col("_old"))
                    .select("team", "label", "_changed").checkpoint(eager=True))
