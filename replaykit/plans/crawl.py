@@ -48,6 +48,27 @@ def lookup_pages_for(urls: DataFrame, pages: DataFrame) -> DataFrame:
     return urls.join(pages.select("url", "status", "html"), "url", "left").select("ds", "url", "status", "html")
 
 
+def require_status(responses: DataFrame, on_error: str = "reject", stage: str = STAGE_LIST):
+    """Split responses into accepted (status exactly 200) and rejected ones.
+
+    ``on_error="reject"`` returns ``(ok, rejects)`` with rejects
+    ``ds, stage, item, reason`` (``Error {status} for {url}``); ``"fail"`` makes
+    the job fail on the first bad response, as the daily job does.
+    """
+    good = F.col("status") == 200
+    if on_error == "fail":
+        checked = responses.withColumn(
+            "status", F.when(F.coalesce(good, F.lit(False)), F.col("status"))
+            .otherwise(F.raise_error(error_text("status", "url"))).cast("int"))
+        return checked, checked.limit(0).select(*[F.lit(None).cast("string").alias(c) for c in REJECT_COLUMNS])
+    if on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    ds = F.col("ds") if "ds" in responses.columns else F.lit(None).cast("string")
+    bad = responses.filter(~F.coalesce(good, F.lit(False))).select(
+        ds.alias("ds"), F.lit(stage).alias("stage"), F.col("url").alias("item"), error_text("status", "url").alias("reason"))
+    return responses.filter(good), bad
+
+
 def listing_pages(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Crawled pages that are day listings, with the day taken from the URL."""
     ds = F.regexp_extract("url", r"[?&]startDate=(\d{4}-\d{2}-\d{2})&", 1)

@@ -210,6 +210,27 @@ def load_player_frames_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_into_fresh_target(spark, tables_dir, "player_frames", keys="wide")
 
 
+def ingest_replays(spark: SparkSession, replays: DataFrame, location: str) -> DataFrame:
+    """Load decoded replay documents (see ``sources.replays.read_replays``) into the
+    eight targets: split each document into its tables, then load every table
+    with first-wins keys. Returns rows inserted per table."""
+    from ..sources.replays import split_tables
+
+    create_tables(spark, location)
+    # Parse every document once: the eight tables below all read the parsed
+    # documents, so they are materialised in the shared folder first.
+    parsed = replays.filter(F.col("error").isNull()).checkpoint(eager=True)
+    parts = split_tables(parsed)
+
+    def load_one(table: str) -> tuple[str, int]:
+        before = read_target(spark, location, table).count()
+        load_table(spark, parts[table], location, table, rejects_path=f"{location}/_rejects/table={table}")
+        return table, read_target(spark, location, table).count() - before
+
+    counts = for_each_table(load_one)
+    return spark.createDataFrame(counts, "table_name STRING, n_inserted BIGINT")
+
+
 def load_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill the Frames table, which the parsed tables never load, from player states.
 

@@ -174,3 +174,35 @@ def test_replay_documents_round_trip(spark):
                     assert gv is None or math.isnan(gv)
                 else:
                     assert _same(gv, wv), (t, k, c, gv, wv)
+
+
+def test_ingest_replays_equals_table_load(spark):
+    # Replay documents built by the test from every odd-table row of three games;
+    # loading them must store what loading those rows directly stores.
+    from replaykit.operators.load import plan_load
+    from replaykit.plans.loads import ingest_replays
+    from replaykit.session import new_run_folder
+
+    d = tables_dir("odd")
+    tables = {t: read_table(spark, d, t) for t in TABLES}
+    games = [tuple(r) for r in tables["player_frames"].select("archive", "demo").distinct()
+             .orderBy("archive", "demo").limit(3).collect()]
+    docs = {}
+    for t, spec in TABLES.items():
+        cols = [c for c in tables[t].columns if c not in ("ds", "archive", "demo", "pos")]
+        for r in tables[t].dropDuplicates(["archive", "demo", "pos"]).collect():
+            if (r["archive"], r["demo"]) in games:
+                doc = docs.setdefault((r["archive"], r["demo"]), {"ds": r["ds"], "arrays": {}})
+                doc["arrays"].setdefault(spec.document_key, {})[r["pos"]] = {
+                    c: (None if isinstance(r[c], float) and math.isnan(r[c]) else r[c]) for c in cols}
+    members = []
+    for (archive, demo), doc in docs.items():
+        body = {k: [v[i] for i in sorted(v)] for k, v in doc["arrays"].items()}
+        members.append((doc["ds"], archive, demo, json.dumps(body).encode()))
+    replays = read_replays(spark.createDataFrame(members, "ds STRING, path STRING, member STRING, content BINARY"))
+    got = {r["table_name"]: r["n_inserted"] for r in
+           ingest_replays(spark, replays, new_run_folder(spark, "replays-test")).collect()}
+    for t in TABLES:
+        subset = tables[t].join(spark.createDataFrame(games, "archive STRING, demo STRING"), ["archive", "demo"])
+        dense = subset.dropDuplicates(["archive", "demo", "pos"])
+        assert got[t] == plan_load(dense, t).kept.count(), t

@@ -142,3 +142,15 @@ def test_real_pages_resolve_consistently(spark, folder):
     for ds, r in report.items():
         mine = [x["demo_url"] for x in sorted((x for x in links if x["ds"] == ds), key=lambda x: x["pos"])]
         assert list(r["demo_urls"]) == mine and r["n_demos"] == len(mine)
+
+
+def test_require_status_rejects_or_fails(spark):
+    # Responses made up for the test: one good, one server error, one never fetched.
+    df = spark.createDataFrame([("2024-01-01", "u1", 200), ("2024-01-01", "u2", 503), ("2024-01-02", "u3", None)],
+                               "ds STRING, url STRING, status INT")
+    ok, bad = crawl.require_status(df)
+    assert [r["url"] for r in ok.collect()] == ["u1"]
+    assert sorted(r["reason"] for r in bad.collect()) == ["Error 503 for u2", "Error None for u3"]
+    checked, _ = crawl.require_status(df, on_error="fail")
+    with pytest.raises(Exception, match="Error 503 for u2|Error None for u3"):
+        checked.collect()
