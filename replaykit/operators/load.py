@@ -142,21 +142,52 @@ def read_target(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(t.schema).parquet(target_path(location, table)).select(*t.columns)
 
 
+def batch_match_ids(rows: DataFrame) -> DataFrame:
+    """Distinct match ids of parsed rows, from the archive column alone."""
+    return rows.select(match_id_from_path("archive").alias("matchID")).distinct()
+
+
 def insert_ignore(spark: SparkSession, batch: DataFrame, location: str, table: str,
-                  keys: str = "reference") -> None:
+                  keys: str = "reference", match_ids: DataFrame | None = None) -> None:
     """Append the rows of ``batch`` whose key the target does not hold yet.
 
     ``batch`` holds declared columns plus the row id, already first-wins within
     itself. Keys are checked against the whole stored table, on any day: a day
     is never pruned from the check because keys ignore the day. One writer per
-    table at a time.
+    table at a time. ``match_ids`` (a superset of the batch's match ids, e.g. from
+    ``batch_match_ids`` of the raw rows) limits which stored keys are read.
     """
     t = ALL_TARGETS[table]
     key = t.key_for(keys)
-    existing = read_target(spark, location, table)
-    fresh = new_rows(batch, existing, key, null_safe=(keys == "wide"))
-    (fresh.select(*t.columns).write.mode("append")
-     .partitionBy("ds").parquet(target_path(location, table)))
+    fresh = new_rows(batch, stored_keys_for(spark, batch, location, table, key, match_ids), key,
+                     null_safe=(keys == "wide"))
+    write_target(fresh.select(*t.columns), location, table, key)
+
+
+def stored_keys_for(spark: SparkSession, batch: DataFrame, location: str, table: str, key,
+                    match_ids: DataFrame | None = None) -> DataFrame:
+    """Stored key columns, limited to the match ids present in ``batch``.
+
+    Every key starts with ``matchID``, so only stored keys of those matches can
+    conflict. The batch's match ids are a small set that adaptive execution
+    broadcasts, so the rest of the stored keys are dropped before any shuffle.
+    """
+    existing = read_target(spark, location, table).select(*key)
+    if "matchID" not in key:
+        return existing
+    ids = match_ids if match_ids is not None else batch.select("matchID").distinct()
+    return existing.join(ids.filter(F.col("matchID").isNotNull()), "matchID", "left_semi")
+
+
+def write_target(rows: DataFrame, location: str, table: str, key=()) -> None:
+    """Append rows to a target, partitioned by ``ds``.
+
+    Rows are rebalanced on ``ds`` first, so adaptive execution splits a hot day
+    across several files and merges small ones, and sorted by key within each
+    file so row-group statistics on the key stay narrow.
+    """
+    ordered = rows.hint("rebalance", "ds").sortWithinPartitions("ds", *[k for k in key if k != "ds"])
+    ordered.write.mode("append").partitionBy("ds").parquet(target_path(location, table))
 
 
 def load_table(spark: SparkSession, rows: DataFrame, location: str, table: str,
@@ -164,7 +195,7 @@ def load_table(spark: SparkSession, rows: DataFrame, location: str, table: str,
     """Load one parsed table into its target: plan, append unseen keys, record rejects."""
     plan = plan_load(rows, table, keys)
     create_tables(spark, location, [table])
-    insert_ignore(spark, plan.kept, location, table, keys)
+    insert_ignore(spark, plan.kept, location, table, keys, batch_match_ids(rows))
     if rejects_path:
         plan.rejects.write.mode("append").partitionBy("ds").parquet(rejects_path)
 

@@ -16,6 +16,7 @@ from ..functions.columns import match_id_from_path
 from ..operators.dedup import distinct_rows, union_all
 from ..operators.load import (
     REJECT_SCHEMA,
+    batch_match_ids,
     create_tables,
     insert_ignore,
     load_table,
@@ -243,11 +244,13 @@ def load_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..schemas import FRAMES
 
     location = new_run_folder(spark, "load-frames")
-    rows = team_frames(read_events(spark, tables_dir, "player_frames"), with_lineage=True)
+    states = read_events(spark, tables_dir, "player_frames")
+    rows = team_frames(states, with_lineage=True)
     stamped = rows.withColumn("matchID", match_id_from_path("archive"))
     kept = dedup_first(stamped, FRAMES.key, ("archive", "demo"))
     create_tables(spark, location, ["frames"])
-    insert_ignore(spark, kept.select(*FRAMES.columns, "archive", "demo"), location, "frames")
+    insert_ignore(spark, kept.select(*FRAMES.columns, "archive", "demo"), location, "frames",
+                  match_ids=batch_match_ids(states))
     return read_target(spark, location, "frames")
 
 
@@ -322,8 +325,9 @@ def ingest_days(spark: SparkSession, tables_dir: str, location: str | None = Non
         # Counts before the append are materialised first; the new rows per day
         # are the difference after it.
         before = _counts_by_day(read_target(spark, location, table), table).checkpoint(eager=True)
-        plan = plan_load(read_events(spark, tables_dir, table), table)
-        insert_ignore(spark, plan.kept, location, table)
+        rows = read_events(spark, tables_dir, table)
+        plan = plan_load(rows, table)
+        insert_ignore(spark, plan.kept, location, table, match_ids=batch_match_ids(rows))
         plan.rejects.write.mode("append").partitionBy("ds").parquet(f"{location}/_rejects/table={table}")
         after = _counts_by_day(read_target(spark, location, table), table)
         return (after.join(before.withColumnRenamed("n", "n0"), ["ds", "table_name"], "left")

@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.load import create_tables, insert_ignore, plan_load, read_target
+from ..operators.load import (
+    batch_match_ids,
+    create_tables,
+    insert_ignore,
+    plan_load,
+    read_target,
+    stored_keys_for,
+    write_target,
+)
 from ..schemas import TABLES
 from ..sources.tables import stream_table
 
@@ -44,17 +52,18 @@ def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "r
             return
         plan = plan_load(batch, table, keys)
         if counts_path is None:
-            insert_ignore(spark, plan.kept, location, table, keys)
+            insert_ignore(spark, plan.kept, location, table, keys, batch_match_ids(batch))
         else:
             from ..operators.dedup import new_rows
 
             spec = TABLES[table]
             key = spec.key_for(keys)
-            fresh = new_rows(plan.kept, read_target(spark, location, table), key, null_safe=(keys == "wide"))
+            stored = stored_keys_for(spark, plan.kept, location, table, key, batch_match_ids(batch))
+            fresh = new_rows(plan.kept, stored, key, null_safe=(keys == "wide"))
             # Cut the lineage first: the new rows are defined against the target,
             # which the append below changes.
             fresh = fresh.select(*spec.columns).checkpoint(eager=True)
-            fresh.write.mode("append").partitionBy("ds").parquet(f"{location}/{spec.target}")
+            write_target(fresh, location, table, key)
             (fresh.groupBy("ds", "matchID").agg(F.count(F.lit(1)).alias("n_new"))
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("append").parquet(counts_path))
