@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_BUY_BANDS, TOP_BUY_TYPE, buy_type
 from . import games as g
-from .dedup import distinct_rows, union_all
+from .dedup import distinct_rows
 
 GAME = g.GAME
 ROUND = g.ROUND
