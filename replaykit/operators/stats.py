@@ -254,17 +254,20 @@ def round_win_model(rounds: DataFrame) -> DataFrame:
     return scored.select("archive", "demo", "pos", vector_to_array("probability")[1].alias("p_ct_win"))
 
 
-def team_components(games: DataFrame, max_iterations: int = 64) -> DataFrame:
+def team_components(games: DataFrame) -> DataFrame:
     """Label each team with the smallest team name reachable through played games.
 
-    Label propagation over the team graph with DataFrame joins; teams that never
-    met (even indirectly) get different labels and can be rated independently.
+    Label propagation over the team graph with DataFrame joins, run until no
+    label changes (labels only decrease, so it always ends; pointer jumping
+    keeps the number of rounds near the logarithm of the graph's diameter).
+    Teams that never met, even indirectly, get different labels and can be
+    rated independently.
     """
     edges = games.select(F.col("team_a").alias("a"), F.col("team_b").alias("b"))
     edges = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
              .checkpoint(eager=True))
     labels = edges.select(F.col("a").alias("team")).distinct().withColumn("label", F.col("team"))
-    for _ in range(max_iterations):
+    while True:
         proposed = (edges.join(labels.withColumnRenamed("team", "b"), "b")
                     .groupBy(F.col("a").alias("team")).agg(F.min("label").alias("cand")))
         hop = (labels.join(proposed, "team", "left")
