@@ -338,3 +338,36 @@ def multi_kill_rounds(kills: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rounds_with_kills"),
                  F.sum((n == 2).cast("long")).alias("n_2k"), F.sum((n == 3).cast("long")).alias("n_3k"),
                  F.sum((n == 4).cast("long")).alias("n_4k"), F.sum((n >= 5).cast("long")).alias("n_5k")))
+
+
+def clutch_rounds(states: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per player: clutches played and won.
+
+    A side is in a clutch from the first tick of a round at which it has exactly
+    one living player and the other side at least one; that player is the
+    clutcher, and the clutch is won when the side wins the round (winner from
+    the round's rows, smallest ``pos`` per round number). Player states are
+    partitioned by round once; counts per tick, the first clutch tick per side
+    and its player all run inside that partitioning.
+    """
+    ok = (F.col("roundNum").isNotNull() & F.col("tick").isNotNull() & F.col("steamID").isNotNull()
+          & F.col("side").isin("CT", "T"))
+    rows = distinct_rows(states.filter(ok), ["roundNum", "tick", "side", "steamID", "isAlive"], cluster_by=ROUND)
+    alive = F.col("isAlive") == F.lit(True)
+    per_tick = rows.groupBy(*ROUND, "tick").agg(
+        *[F.sum(F.when((F.col("side") == s) & alive, 1).otherwise(0)).alias(f"_{s}") for s in ("CT", "T")],
+        *[F.max(F.when((F.col("side") == s) & alive, F.col("steamID"))).alias(f"_{s}_player") for s in ("CT", "T")])
+    sides = per_tick.select(*ROUND, "tick", F.explode(F.array(*[
+        F.struct(F.lit(own).alias("side"), F.col(f"_{own}").alias("own"), F.col(f"_{other}").alias("enemies"),
+                 F.col(f"_{own}_player").alias("steamID"))
+        for own, other in (("CT", "T"), ("T", "CT"))])).alias("_s")).select(*ROUND, "tick", "_s.*")
+    clutches = (sides.filter((F.col("own") == 1) & (F.col("enemies") >= 1))
+                .groupBy(*ROUND, "side")
+                .agg(F.min_by(F.struct("steamID", "enemies"), "tick").alias("_c")))
+    winners = g.kept_rounds(rounds, ["winningSide"]).select(*ROUND, "winningSide")
+    judged = clutches.join(winners, list(ROUND), "left").select(
+        F.col("_c.steamID").alias("steamID"), F.col("_c.enemies").alias("enemies"),
+        F.coalesce(F.col("winningSide") == F.col("side"), F.lit(False)).alias("won"))
+    return judged.groupBy("steamID").agg(
+        F.count(F.lit(1)).alias("n_clutches"), F.sum(F.col("won").cast("long")).alias("n_won"),
+        F.sum((F.col("won") & (F.col("enemies") >= 2)).cast("long")).alias("n_won_vs_two_or_more"))

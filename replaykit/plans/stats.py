@@ -204,6 +204,29 @@ FROM r GROUP BY attackerSteamID
 """
 
 
+CLUTCH_ROUNDS_SQL = """
+WITH r AS (SELECT DISTINCT archive, demo, pos, roundNum, tick, side, steamID, isAlive FROM player_frames
+           WHERE roundNum IS NOT NULL AND tick IS NOT NULL AND steamID IS NOT NULL AND side IN ('CT', 'T')),
+t AS (SELECT archive, demo, roundNum, tick,
+             count(*) FILTER (WHERE side = 'CT' AND isAlive) AS ct, count(*) FILTER (WHERE side = 'T' AND isAlive) AS tt,
+             max(CASE WHEN side = 'CT' AND isAlive THEN steamID END) AS ct_p,
+             max(CASE WHEN side = 'T' AND isAlive THEN steamID END) AS t_p
+      FROM r GROUP BY archive, demo, roundNum, tick),
+s AS (SELECT archive, demo, roundNum, tick, 'CT' AS side, ct AS own, tt AS enemies, ct_p AS steamID FROM t
+      UNION ALL SELECT archive, demo, roundNum, tick, 'T', tt, ct, t_p FROM t),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY archive, demo, roundNum, side ORDER BY tick) AS rn
+                     FROM s WHERE own = 1 AND enemies >= 1) WHERE rn = 1),
+w AS (SELECT * FROM (SELECT archive, demo, roundNum, winningSide,
+                            row_number() OVER (PARTITION BY archive, demo, roundNum ORDER BY pos) AS rn
+                     FROM rounds WHERE roundNum IS NOT NULL) WHERE rn = 1),
+j AS (SELECT c.steamID, c.enemies, coalesce(w.winningSide = c.side, false) AS won
+      FROM c LEFT JOIN w USING (archive, demo, roundNum))
+SELECT steamID, count(*) AS n_clutches, count(*) FILTER (WHERE won) AS n_won,
+       count(*) FILTER (WHERE won AND enemies >= 2) AS n_won_vs_two_or_more
+FROM j GROUP BY steamID
+"""
+
+
 def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's winner (NULL on a tie) and final round score."""
     return s.game_results(read_events(spark, tables_dir, "rounds"))
@@ -289,3 +312,8 @@ def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_kill_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, rounds with two, three, four and five or more enemy kills."""
     return s.multi_kill_rounds(read_events(spark, tables_dir, "kills"))
+
+
+def clutch_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, clutches (last living player of the side against enemies) played and won."""
+    return s.clutch_rounds(read_events(spark, tables_dir, "player_frames"), read_events(spark, tables_dir, "rounds"))

@@ -25,6 +25,7 @@ CASES = [
     (stats.headshot_rate_by_weapon, stats.HEADSHOT_RATE_BY_WEAPON_SQL),
     (stats.position_heatmap, stats.POSITION_HEATMAP_SQL),
     (stats.multi_kill_rounds, stats.MULTI_KILL_ROUNDS_SQL),
+    (stats.clutch_rounds, stats.CLUTCH_ROUNDS_SQL),
 ]
 
 
