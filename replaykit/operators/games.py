@@ -394,7 +394,8 @@ def pair_grenades(grenades: DataFrame, tick_rate: int = TICK_RATE) -> DataFrame:
     throw is its pair only if it is a destroy; a second throw of the same entity
     in between leaves the first throw unpaired.
     """
-    g = distinct_rows(grenades, ["roundNum", "entityId", "throwTick", "destroyTick", "grenadeType"])
+    g = distinct_rows(grenades, ["roundNum", "entityId", "throwTick", "destroyTick", "grenadeType"],
+                      cluster_by=(*ROUND, "entityId"))
     ok = _all_not_null(["roundNum", "entityId", "throwTick"])
     throws = g.filter(ok).select(*ROUND, "entityId", F.col("throwTick").alias("_t"), F.lit(0).alias("_kind"),
                                  "pos", "throwTick", "destroyTick", "grenadeType")
