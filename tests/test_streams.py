@@ -11,7 +11,7 @@ from replaykit.plans import crawl, loads, streams
 from replaykit.schemas import TABLES
 from replaykit.sources.tables import read_events
 
-from .conftest import tables_dir
+from .conftest import _norm, tables_dir
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -37,3 +37,45 @@ def test_stream_download_report_equals_batch(spark, folder):
     got = {r["ds"]: (r["n_demos"], list(r["demo_urls"])) for r in streams.stream_download_report(spark, d).collect()}
     want = {r["ds"]: (r["n_demos"], list(r["demo_urls"])) for r in crawl.download_report(spark, d).collect()}
     assert got == want
+
+
+def test_day_by_day_loads_equal_one_load(spark):
+    from replaykit.operators.load import load_table, read_target
+    from replaykit.session import new_run_folder
+
+    d = tables_dir("sf0.01")
+    rows = read_events(spark, d, "kills")
+    days = sorted(r["ds"] for r in rows.select("ds").distinct().collect())
+    step = new_run_folder(spark, "day-by-day")
+    for ds in days:
+        load_table(spark, rows.filter(F.col("ds") == ds), step, "kills")
+    once = new_run_folder(spark, "all-at-once")
+    load_table(spark, rows, once, "kills")
+    a = sorted((tuple(_norm(v) for v in r) for r in read_target(spark, step, "kills").collect()), key=repr)
+    b = sorted((tuple(_norm(v) for v in r) for r in read_target(spark, once, "kills").collect()), key=repr)
+    assert a == b
+
+
+def test_many_micro_batches_equal_batch(spark):
+    # The kills table is split by day into separate files in a scratch folder so
+    # the stream sees one micro-batch per day, in day order.
+    import time
+
+    from replaykit.operators.load import read_target
+    from replaykit.session import new_run_folder
+    from replaykit.streaming.loads import run_load_stream
+
+    d = tables_dir("sf0.01")
+    rows = read_events(spark, d, "kills")
+    landing = new_run_folder(spark, "landing") + "/kills.parquet"
+    for ds in sorted(r["ds"] for r in rows.select("ds").distinct().collect()):
+        rows.filter(F.col("ds") == ds).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)
+    source = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    location = new_run_folder(spark, "multi-batch")
+    run_load_stream(spark, source, "kills", location, f"{location}/_checkpoints/kills")
+    got = sorted((tuple(_norm(v) for v in r) for r in read_target(spark, location, "kills").collect()), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in loads.load_kills(spark, d).collect()), key=repr)
+    assert got == want
+    batches = spark.read.parquet(f"{location}/_stream_batches/kills").count()
+    assert batches > 1
