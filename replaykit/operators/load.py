@@ -94,17 +94,25 @@ def conform(rows: DataFrame, table: TableSpec, keep: tuple[str, ...] = ROW_ID) -
     return rows.select(*cols, *[F.col(c) for c in keep if c not in declared])
 
 
-def plan_load(rows: DataFrame, table: str, keys: str = "reference") -> LoadPlan:
+def plan_load(rows: DataFrame, table: str, keys: str = "reference", on_error: str = "reject") -> LoadPlan:
     """Shape one parsed table for loading and keep the first row per key.
 
     ``keys="reference"`` is the declared unique key, whose NULL parts never
     conflict. ``keys="wide"`` adds the player or entity so same-tick rows all
-    survive, and compares NULLs as equal.
+    survive, and compares NULLs as equal. A replay with a row the table would
+    refuse loads no rows of that table: ``on_error="reject"`` records it as a
+    reject, ``"fail"`` fails the job as the database would.
     """
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error must be 'reject' or 'fail'")
     t = spec(table)
     stamped = fill_defaults(stamp_lineage(rows, t), t)
     present = set(stamped.columns)
-    flagged = stamped.withColumn("_reason", violation_reason(t, present))
+    reason = violation_reason(t, present)
+    if on_error == "fail":
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(
+            F.lit(f"{t.target} refuses a row of "), replay_item(), F.lit(": "), reason))).cast("string")
+    flagged = stamped.withColumn("_reason", reason)
     # One small row per offending replay (combined map-side); the anti-join below
     # is broadcast by adaptive execution when that set is small at run time.
     bad = (flagged.filter(F.col("_reason").isNotNull())

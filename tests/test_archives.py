@@ -206,3 +206,41 @@ def test_ingest_replays_equals_table_load(spark):
         subset = tables[t].join(spark.createDataFrame(games, "archive STRING, demo STRING"), ["archive", "demo"])
         dense = subset.dropDuplicates(["archive", "demo", "pos"])
         assert got[t] == plan_load(dense, t).kept.count(), t
+
+
+def test_scan_archives_lists_top_level_rar_files(spark):
+    import os
+    import tempfile
+
+    # A made-up staging folder with one archive, one note and a nested archive.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = os.path.join(root, "2024-01-01")
+    os.makedirs(os.path.join(day, "70"))
+    for name, data in (("70.rar", b"PK\x03\x04x"), ("notes.txt", b"n"), ("70/inner.rar", b"y")):
+        with open(os.path.join(day, name), "wb") as f:
+            f.write(data)
+    rows = src.scan_archives(spark, root, "2024-01-01").collect()
+    assert [(r["ds"], os.path.basename(r["path"]), r["length"]) for r in rows] == [("2024-01-01", "70.rar", 5)]
+
+
+def test_constraint_failure_mode(spark):
+    from replaykit.operators.load import plan_load
+
+    d = tables_dir("odd")
+    kills = read_table(spark, d, "kills")
+    rejected = plan_load(kills, "kills").rejects.count()
+    assert rejected > 0
+    with pytest.raises(Exception, match="refuses a row"):
+        plan_load(kills, "kills", on_error="fail").kept.count()
+
+
+def test_daily_job_from_pages_reports_undecodable_replays(spark):
+    from replaykit.session import new_run_folder
+
+    d = tables_dir("sf0.01")
+    location = new_run_folder(spark, "daily-test")
+    inserted = {r["table_name"]: r["n_inserted"] for r in archives.ingest_archives(spark, d, location).collect()}
+    assert set(inserted) == set(TABLES) and all(v == 0 for v in inserted.values())
+    rejects = spark.read.parquet(f"{location}/_rejects/table=replays").collect()
+    assert rejects and all("decoder" in r["reason"] for r in rejects)
+    assert spark.read.parquet(f"{location}/_completed").count() > 0
