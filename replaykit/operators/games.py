@@ -45,7 +45,7 @@ def _null_as(col: str, dtype: str) -> Column:
     return F.lit(None).cast(dtype).alias(col)
 
 
-# --- D1 sample_frames -------------------------------------------------------------------
+# --- sample_frames -------------------------------------------------------------------
 
 def sample_frames(states: DataFrame, parse_rate: int = 64) -> DataFrame:
     """Per round and ``parse_rate``-tick bucket, keep every row of the bucket's earliest tick."""
@@ -58,7 +58,7 @@ def sample_frames(states: DataFrame, parse_rate: int = 64) -> DataFrame:
             .select("archive", "demo", "pos", "roundNum", "tick", "steamID"))
 
 
-# --- D2 flag_trades ---------------------------------------------------------------------
+# --- flag_trades ---------------------------------------------------------------------
 
 TRADE_FIELDS = ("playerTradedSteamID", "playerTradedName", "playerTradedTeam", "playerTradedSide")
 
@@ -116,7 +116,7 @@ def flag_trades(kills: DataFrame, trade_time: float = 3, tick_rate: int = TICK_R
     return traded.unionByName(rest)
 
 
-# --- D3 classify_buys -------------------------------------------------------------------
+# --- classify_buys -------------------------------------------------------------------
 
 def classify_buys(rounds: DataFrame, bands=DEFAULT_BUY_BANDS, top: str = TOP_BUY_TYPE) -> DataFrame:
     """Each side's buy type from its equipment value at the end of freeze time."""
@@ -149,7 +149,7 @@ def _has_rows(df: DataFrame) -> bool:
     return len(df.limit(1).collect()) > 0
 
 
-# --- D4 assign_rounds -----------------------------------------------------------------------
+# --- assign_rounds -----------------------------------------------------------------------
 
 ROUND_BUCKET_TICKS = 2048
 ROUND_MAX_BUCKETS = 64
@@ -206,7 +206,7 @@ def assign_rounds(events: DataFrame, rounds: DataFrame, width: int = ROUND_BUCKE
     return matched.unionByName(untimed)
 
 
-# --- D5 round_clock -------------------------------------------------------------------------
+# --- round_clock -------------------------------------------------------------------------
 
 def round_clock(events: DataFrame, rounds: DataFrame, tick_rate: int = TICK_RATE,
                 round_seconds: int = 115) -> DataFrame:
@@ -228,7 +228,7 @@ def round_clock(events: DataFrame, rounds: DataFrame, tick_rate: int = TICK_RATE
             .select("table_name", "archive", "demo", "pos", "seconds", "clockTime"))
 
 
-# --- D6 flag_first_kill ---------------------------------------------------------------------
+# --- flag_first_kill ---------------------------------------------------------------------
 
 def flag_first_kill(kills: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Mark the earliest kill (by tick, then pos) of every round."""
@@ -241,7 +241,7 @@ def flag_first_kill(kills: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
                        *carry, "roundNum", "tick")
 
 
-# --- D7 combat_flags, D8 attack_distance ----------------------------------------------------
+# --- combat_flags, attack_distance ----------------------------------------------------
 
 def _same(a: str, b: str) -> Column:
     return F.coalesce(F.col(a) == F.col(b), F.lit(False))
@@ -280,7 +280,7 @@ def attack_distance(kills: DataFrame, damages: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# --- D9 attach_player_state -------------------------------------------------------------------
+# --- attach_player_state -------------------------------------------------------------------
 
 STATE_FIELDS = ("name", "team", "side", "x", "y", "z", "viewX", "viewY")
 ROLES = ("attacker", "victim")
@@ -317,7 +317,7 @@ def attach_player_state(kills: DataFrame, states: DataFrame) -> DataFrame:
     return found.unionByName(missing)
 
 
-# --- D10 attribute_flashes --------------------------------------------------------------------
+# --- attribute_flashes --------------------------------------------------------------------
 
 FLASH_BUCKET_TICKS = 512
 FLASH_MAX_BUCKETS = 64
@@ -383,7 +383,7 @@ def attribute_flashes(kills: DataFrame, flashes: DataFrame, tick_rate: int = TIC
                       *[F.when(F.col("victimBlinded"), F.col(f"_thrower.{c}")).alias(c) for c in THROWER_FIELDS])
 
 
-# --- D11 pair_grenades ------------------------------------------------------------------------
+# --- pair_grenades ------------------------------------------------------------------------
 
 def pair_grenades(grenades: DataFrame, tick_rate: int = TICK_RATE) -> DataFrame:
     """Pair each throw with the next event of its entity in the round when that event
@@ -417,7 +417,7 @@ def pair_grenades(grenades: DataFrame, tick_rate: int = TICK_RATE) -> DataFrame:
             .withColumn("airtime_s", (F.col("destroyTick") - F.col("throwTick")) / F.lit(float(tick_rate))))
 
 
-# --- D12 cap_damage ---------------------------------------------------------------------------
+# --- cap_damage ---------------------------------------------------------------------------
 
 def cap_damage(damages: DataFrame, hp: int = 100, armor: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Cap each hit's health and armour damage at what the victim had left in the round.
@@ -448,7 +448,7 @@ def cap_damage(damages: DataFrame, hp: int = 100, armor: int = 100, carry: Seque
     return capped.unionByName(rest)
 
 
-# --- D13 round_scores -------------------------------------------------------------------------
+# --- round_scores -------------------------------------------------------------------------
 
 def kept_rounds(rounds: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rounds with a number, the smallest ``pos`` per (game, roundNum), partitioned by game.
@@ -499,7 +499,7 @@ def round_scores(rounds: DataFrame) -> DataFrame:
         (F.col("ctScore") + F.when(F.col("_info.winningSide") == "CT", 1).otherwise(0)).cast("int").alias("endCTScore"))
 
 
-# --- D14 round_economy ------------------------------------------------------------------------
+# --- round_economy ------------------------------------------------------------------------
 
 ECONOMY = (("RoundStartEqVal", "equipmentValueRoundStart"),
            ("FreezeTimeEndEqVal", "equipmentValueFreezetimeEnd"),
@@ -526,7 +526,7 @@ def round_economy(states: DataFrame) -> DataFrame:
     return out.select(*ROUND, *order)
 
 
-# --- D15 team_frames --------------------------------------------------------------------------
+# --- team_frames --------------------------------------------------------------------------
 
 def team_frames(states: DataFrame, with_lineage: bool = False) -> DataFrame:
     """Per tick and side: team name, living players, their equipment value and utility.
@@ -557,7 +557,7 @@ def team_frames(states: DataFrame, with_lineage: bool = False) -> DataFrame:
     return rows.groupBy(*key).agg(*aggs)
 
 
-# --- D16 classify_weapons ---------------------------------------------------------------------
+# --- classify_weapons ---------------------------------------------------------------------
 
 def classify_weapons(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Weapon class of each event from the catalog, matched on the exact name.

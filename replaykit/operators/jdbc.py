@@ -1,10 +1,10 @@
 """Conflict-ignore loads into a relational database over JDBC.
 
 The database's unique index is the final guard; Spark's JDBC writer has no
-``ON CONFLICT DO NOTHING``, so keys already stored are read first (only the key
-columns, in parallel ranges of ``matchID`` when a column is given) and removed
-with an anti-join, and the rest is appended with at most ``max_connections``
-concurrent connections. Run one writer per table at a time.
+``ON CONFLICT DO NOTHING``, so the keys already stored are read first (only the
+key columns) and removed with an anti-join, and the rest is appended with at
+most ``max_connections`` concurrent connections. Run one writer per table at a
+time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from .dedup import new_rows
 from .load import plan_load
 
 
-def stored_keys(spark: SparkSession, url: str, table: str, keys: str = "reference",
+def stored_keys(spark: SparkSession, url: str, table: str, keys: str = "declared",
                 properties: dict[str, str] | None = None, max_connections: int = 5) -> DataFrame:
     """Key columns of the rows a database table already holds."""
     t = spec(table)
@@ -26,7 +26,7 @@ def stored_keys(spark: SparkSession, url: str, table: str, keys: str = "referenc
             .option("numPartitions", max_connections).options(**(properties or {})).load())
 
 
-def insert_ignore_jdbc(spark: SparkSession, rows: DataFrame, url: str, table: str, keys: str = "reference",
+def insert_ignore_jdbc(spark: SparkSession, rows: DataFrame, url: str, table: str, keys: str = "declared",
                        properties: dict[str, str] | None = None, max_connections: int = 5,
                        batch_size: int = 1000) -> DataFrame:
     """Load one parsed table into its database table, appending only unseen keys.

@@ -94,10 +94,10 @@ def conform(rows: DataFrame, table: TableSpec, keep: tuple[str, ...] = ROW_ID) -
     return rows.select(*cols, *[F.col(c) for c in keep if c not in declared])
 
 
-def plan_load(rows: DataFrame, table: str, keys: str = "reference", on_error: str = "reject") -> LoadPlan:
+def plan_load(rows: DataFrame, table: str, keys: str = "declared", on_error: str = "reject") -> LoadPlan:
     """Shape one parsed table for loading and keep the first row per key.
 
-    ``keys="reference"`` is the declared unique key, whose NULL parts never
+    ``keys="declared"`` is the declared unique key, whose NULL parts never
     conflict. ``keys="wide"`` adds the player or entity so same-tick rows all
     survive, and compares NULLs as equal. A replay with a row the table would
     refuse loads no rows of that table: ``on_error="reject"`` records it as a
@@ -156,7 +156,7 @@ def batch_match_ids(rows: DataFrame) -> DataFrame:
 
 
 def insert_ignore(spark: SparkSession, batch: DataFrame, location: str, table: str,
-                  keys: str = "reference", match_ids: DataFrame | None = None) -> None:
+                  keys: str = "declared", match_ids: DataFrame | None = None) -> None:
     """Append the rows of ``batch`` whose key the target does not hold yet.
 
     ``batch`` holds declared columns plus the row id, already first-wins within
@@ -199,7 +199,7 @@ def write_target(rows: DataFrame, location: str, table: str, key=()) -> None:
 
 
 def load_table(spark: SparkSession, rows: DataFrame, location: str, table: str,
-               keys: str = "reference", rejects_path: str | None = None) -> None:
+               keys: str = "declared", rejects_path: str | None = None) -> None:
     """Load one parsed table into its target: plan, append unseen keys, record rejects."""
     plan = plan_load(rows, table, keys)
     create_tables(spark, location, [table])

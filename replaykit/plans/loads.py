@@ -32,7 +32,7 @@ from ..sources.tables import read_events
 MATCH_ID_SQL = "regexp_extract(replace(archive, '.rar', ''), '[^/]*$')"
 
 
-def _kept_rows_sql(table: str, keys: str = "reference") -> str:
+def _kept_rows_sql(table: str, keys: str = "declared") -> str:
     """DuckDB SQL for the rows a load into an empty target keeps, with row id."""
     t = spec(table)
     key = t.key_for(keys)
@@ -64,7 +64,7 @@ def _kept_rows_sql(table: str, keys: str = "reference") -> str:
     )
 
 
-def _load_sql(table: str, keys: str = "reference") -> str:
+def _load_sql(table: str, keys: str = "declared") -> str:
     cols = ", ".join(spec(table).columns)
     return _kept_rows_sql(table, keys) + f"SELECT {cols} FROM kept"
 
@@ -153,7 +153,7 @@ SELECT ds, matchID, roundNum, tick, seconds, ctTeamName, ctEqVal, ctAlivePlayers
 # --- jobs ------------------------------------------------------------------------------
 
 def load_into_fresh_target(spark: SparkSession, tables_dir: str, table: str,
-                           keys: str = "reference") -> DataFrame:
+                           keys: str = "declared") -> DataFrame:
     """Load one parsed table into an empty target and return the stored rows."""
     location = new_run_folder(spark, f"load-{table}")
     rows = read_events(spark, tables_dir, table)

@@ -162,11 +162,11 @@ class TableSpec:
         return [c for c in self.columns if c not in ("ds", "matchID")]
 
     def key_for(self, keys: str) -> tuple[str, ...]:
-        if keys == "reference":
+        if keys == "declared":
             return self.key
         if keys == "wide":
             return self.wide_key
-        raise ValueError(f"keys must be 'reference' or 'wide', not {keys!r}")
+        raise ValueError(f"keys must be 'declared' or 'wide', not {keys!r}")
 
 
 # The eight loaded tables, in the order the daily job loads them.

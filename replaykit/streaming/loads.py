@@ -38,7 +38,7 @@ def _mark(spark: SparkSession, markers: str, table: str, batch_id: int) -> None:
     spark.createDataFrame([(table, batch_id)], MARKER_SCHEMA).write.mode("append").parquet(markers)
 
 
-def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "reference",
+def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "declared",
                   counts_path: str | None = None):
     """The ``foreachBatch`` function that loads one micro-batch of a parsed table."""
     # Each table has its own marker and reject folders, so the streams of several
@@ -74,7 +74,7 @@ def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "r
 
 
 def start_load_stream(spark: SparkSession, source: DataFrame, table: str, location: str, checkpoint: str,
-                      keys: str = "reference", counts_path: str | None = None):
+                      keys: str = "declared", counts_path: str | None = None):
     """Start draining ``source`` into the target table (``availableNow``)."""
     create_tables(spark, location, [table])
     return (source.writeStream.foreachBatch(load_batch_fn(spark, table, location, keys, counts_path))
@@ -83,7 +83,7 @@ def start_load_stream(spark: SparkSession, source: DataFrame, table: str, locati
 
 
 def run_load_stream(spark: SparkSession, source: DataFrame, table: str, location: str, checkpoint: str,
-                    keys: str = "reference", counts_path: str | None = None) -> None:
+                    keys: str = "declared", counts_path: str | None = None) -> None:
     """Drain ``source`` into the target table and wait for it."""
     start_load_stream(spark, source, table, location, checkpoint, keys, counts_path).awaitTermination()
 
