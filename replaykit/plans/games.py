@@ -132,12 +132,12 @@ WITH k AS (SELECT DISTINCT archive, demo, pos, tick, roundNum, attackerSteamID,
 f AS (SELECT DISTINCT archive, demo, pos, tick, roundNum, playerSteamID, flashDuration, attackerSteamID,
              attackerName, attackerTeam, attackerSide FROM flashes
       WHERE tick IS NOT NULL AND flashDuration IS NOT NULL AND NOT isnan(flashDuration)),
-cov AS (SELECT k.archive, k.demo, k.pos, r.role, f.tick AS ftick, f.pos AS fpos, f.attackerSteamID,
+kr AS (SELECT archive, demo, pos, tick, roundNum, 'victim' AS role, victimSteamID AS pid FROM k
+       UNION ALL SELECT archive, demo, pos, tick, roundNum, 'attacker', attackerSteamID FROM k),
+cov AS (SELECT kr.archive, kr.demo, kr.pos, kr.role, f.tick AS ftick, f.pos AS fpos, f.attackerSteamID,
                f.attackerName, f.attackerTeam, f.attackerSide
-        FROM k CROSS JOIN (VALUES ('victim'), ('attacker')) r(role)
-        JOIN f ON f.archive = k.archive AND f.demo = k.demo AND f.roundNum = k.roundNum
-             AND f.playerSteamID = CASE WHEN r.role = 'victim' THEN k.victimSteamID ELSE k.attackerSteamID END
-             AND f.tick <= k.tick AND k.tick <= f.tick + f.flashDuration * 128),
+        FROM kr JOIN f ON f.archive = kr.archive AND f.demo = kr.demo AND f.roundNum = kr.roundNum
+             AND f.playerSteamID = kr.pid AND f.tick <= kr.tick AND kr.tick <= f.tick + f.flashDuration * 128),
 vb AS (SELECT *, row_number() OVER (PARTITION BY archive, demo, pos ORDER BY ftick DESC, fpos DESC) AS rn
        FROM cov WHERE role = 'victim'),
 ab AS (SELECT DISTINCT archive, demo, pos FROM cov WHERE role = 'attacker')

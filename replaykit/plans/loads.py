@@ -121,10 +121,10 @@ def _ingest_part(table: str) -> str:
 
 INGEST_DAYS_SQL = (
     "WITH days AS (" + " UNION ".join(f"SELECT DISTINCT ds FROM {t}" for t in TABLES) + "), "
-    "names AS (SELECT unnest(['" + "', '".join(TABLES) + "']) AS table_name), "
+    "grid AS (SELECT ds, unnest(['" + "', '".join(TABLES) + "']) AS table_name FROM days), "
     "counts AS (" + " UNION ALL ".join(_ingest_part(t) for t in TABLES) + ") "
-    "SELECT d.ds, n.table_name, coalesce(c.n, 0) AS n_inserted FROM days d CROSS JOIN names n "
-    "LEFT JOIN counts c ON c.ds = d.ds AND c.table_name = n.table_name"
+    "SELECT g.ds, g.table_name, coalesce(c.n, 0) AS n_inserted FROM grid g "
+    "LEFT JOIN counts c ON c.ds = g.ds AND c.table_name = g.table_name"
 )
 
 
