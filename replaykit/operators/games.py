@@ -149,6 +149,17 @@ def _has_rows(df: DataFrame) -> bool:
     return len(df.limit(1).collect()) > 0
 
 
+def has_long_intervals(intervals: DataFrame, start: Column, end: Column, width: int, max_buckets: int) -> bool:
+    """Whether any interval spans more tick buckets than the bucketed join takes.
+
+    Checked on the raw rows (copies do not change the answer), so the check
+    reads the scan until the first hit and shuffles nothing.
+    """
+    lo, hi = _bucket_range(start, end, width)
+    cond = start.isNotNull() & end.isNotNull() & (start <= end) & (hi - lo >= max_buckets)
+    return _has_rows(intervals.filter(cond).select(F.lit(1)))
+
+
 # --- assign_rounds -----------------------------------------------------------------------
 
 ROUND_BUCKET_TICKS = 2048
@@ -190,7 +201,8 @@ def assign_rounds(events: DataFrame, rounds: DataFrame, width: int = ROUND_BUCKE
                      F.col("e._bucket").alias("_bucket"), F.col("e.table_name").alias("table_name"),
                      F.col("e.pos").alias("pos"), F.col("e.tick").alias("tick"))
             .agg(pick.alias("_best")))
-    if _has_rows(long_):
+    if has_long_intervals(rounds.filter(F.col("roundNum").isNotNull()), F.col("startTick"),
+                          F.col("endOfficialTick"), width, max_buckets):
         lr = long_.alias("l")
         b = best.alias("b")
         lcond = ((F.col("b.archive") == F.col("l.archive")) & (F.col("b.demo") == F.col("l.demo"))
@@ -367,7 +379,10 @@ def attribute_flashes(kills: DataFrame, flashes: DataFrame, tick_rate: int = TIC
                      F.max(F.col("i._order")).alias("_order")))
 
     parts = [per_point(points, short, True)]
-    if _has_rows(long_):
+    raw_ok = (F.col("tick").isNotNull() & F.col("roundNum").isNotNull() & F.col("playerSteamID").isNotNull()
+              & F.col("flashDuration").isNotNull() & ~F.isnan("flashDuration"))
+    if has_long_intervals(flashes.filter(raw_ok), F.col("tick"),
+                          F.col("tick") + F.col("flashDuration") * F.lit(float(tick_rate)), width, max_buckets):
         parts.append(per_point(points, long_, False))
     stubs = roles.filter(~ok).select(*ROW_ID, "role", F.lit(False).alias("_covered"),
                                      F.lit(None).cast(usable.schema["_thrower"].dataType).alias("_thrower"),

@@ -34,3 +34,41 @@ def test_game_job_matches_sql(spark, folder, job, sql):
     d = tables_dir(folder)
     cols, rows = duckdb_rows(d, sql)
     assert_same_rows(job(spark, d), cols, rows)
+
+
+def test_long_intervals_take_the_exact_path(spark):
+    # Made-up rounds and events: one round far longer than the bucketed join
+    # takes, nested around a short one, so both paths must agree on the winner.
+    from replaykit.operators import games as g
+
+    rounds = spark.createDataFrame(
+        [("a", "d", 0, 1, 0, 10_000_000), ("a", "d", 1, 2, 500, 900), ("a", "d", 2, None, 0, 5)],
+        "archive STRING, demo STRING, pos INT, roundNum INT, startTick INT, endOfficialTick INT")
+    events = spark.createDataFrame(
+        [("kills", "a", "d", 0, 600), ("kills", "a", "d", 1, 5_000_000), ("kills", "a", "d", 2, None),
+         ("kills", "a", "d", 3, 20_000_000)],
+        "table_name STRING, archive STRING, demo STRING, pos INT, tick INT")
+    got = {r["pos"]: r["roundNum"] for r in g.assign_rounds(events, rounds).collect()}
+    assert got == {0: 2, 1: 1, 2: None, 3: None}
+
+
+def test_long_flash_takes_the_exact_path(spark):
+    # Made-up kills and flashes: a flash lasting far longer than the bucketed join
+    # takes still covers a much later kill; a later short flash has ended by then.
+    from replaykit.operators import games as g
+
+    kill_cols = ("archive STRING, demo STRING, pos INT, tick INT, roundNum INT, attackerSteamID STRING, "
+                 "victimSteamID STRING")
+    kills = spark.createDataFrame([("a", "d", 0, 900_000, 1, "p1", "p2"), ("a", "d", 1, 100, 1, "p2", "p1")],
+                                  kill_cols)
+    flash_cols = ("archive STRING, demo STRING, pos INT, tick INT, roundNum INT, playerSteamID STRING, "
+                  "flashDuration DOUBLE, attackerSteamID STRING, attackerName STRING, attackerTeam STRING, "
+                  "attackerSide STRING")
+    flashes = spark.createDataFrame([
+        ("a", "d", 0, 10, 1, "p2", 100_000.0, "t1", "long", "A", "T"),
+        ("a", "d", 1, 800_000, 1, "p2", 1.0, "t2", "short", "A", "T"),
+        ("a", "d", 2, 50, 1, "p1", 2.0, "t3", "mate", "B", "CT"),
+    ], flash_cols)
+    got = {r["pos"]: (r["victimBlinded"], r["attackerBlinded"], r["flashThrowerSteamID"])
+           for r in g.attribute_flashes(kills, flashes).collect()}
+    assert got == {0: (True, False, "t1"), 1: (True, True, "t3")}
