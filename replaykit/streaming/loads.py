@@ -28,13 +28,13 @@ from ..sources.tables import stream_table
 MARKER_SCHEMA = "table_name STRING, batch_id BIGINT"
 
 
-def _committed(spark: SparkSession, markers: str, table: str, batch_id: int) -> bool:
+def committed_batch(spark: SparkSession, markers: str, table: str, batch_id: int) -> bool:
     seen = (spark.read.schema(MARKER_SCHEMA).parquet(markers)
             .filter((F.col("table_name") == table) & (F.col("batch_id") == batch_id)).limit(1).collect())
     return len(seen) > 0
 
 
-def _mark(spark: SparkSession, markers: str, table: str, batch_id: int) -> None:
+def mark_batch(spark: SparkSession, markers: str, table: str, batch_id: int) -> None:
     spark.createDataFrame([(table, batch_id)], MARKER_SCHEMA).write.mode("append").parquet(markers)
 
 
@@ -48,7 +48,7 @@ def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "d
     spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(markers)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, markers, table, batch_id):
+        if committed_batch(spark, markers, table, batch_id):
             return
         plan = plan_load(batch, table, keys)
         if counts_path is None:
@@ -68,7 +68,7 @@ def load_batch_fn(spark: SparkSession, table: str, location: str, keys: str = "d
              .withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("append").parquet(counts_path))
         plan.rejects.write.mode("append").partitionBy("ds").parquet(rejects)
-        _mark(spark, markers, table, batch_id)
+        mark_batch(spark, markers, table, batch_id)
 
     return run
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..plans.crawl import DEFAULT_BASE_URL, listing_pages, resolve
 from ..sources.tables import stream_table
+from .loads import MARKER_SCHEMA, committed_batch, mark_batch
 
 PAGE_SCHEMA = "url STRING, status INT, html STRING, fetched_at TIMESTAMP"
 VISIT_SCHEMA = "ds STRING, url STRING"
@@ -22,14 +23,25 @@ REPORT_SCHEMA = "ds STRING, n_demos BIGINT, demo_urls ARRAY<STRING>"
 
 def report_batch_fn(spark: SparkSession, location: str, base_url: str = DEFAULT_BASE_URL):
     store, visits, report = f"{location}/pages", f"{location}/visits", f"{location}/report"
-    for path, schema in ((store, PAGE_SCHEMA), (visits, VISIT_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    spark.createDataFrame([], VISIT_SCHEMA).write.mode("append").parquet(visits)
+    spark.createDataFrame([], PAGE_SCHEMA + ", batch_id BIGINT").write.mode("append").partitionBy(
+        "batch_id").parquet(store)
     spark.createDataFrame([], REPORT_SCHEMA).write.mode("append").partitionBy("ds").parquet(report)
 
+    markers = f"{location}/_stream_batches/pages"
+    spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(markers)
+
     def run(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch re-run after a failure is skipped once it has committed,
+        # so the page store holds every page once and is read without a dedup
+        # (which would shuffle all stored HTML on every batch).
+        if committed_batch(spark, markers, "pages", batch_id):
+            return
         batch = batch.select("url", "status", "html", "fetched_at")
-        batch.write.mode("append").parquet(store)
-        pages = spark.read.schema(PAGE_SCHEMA).parquet(store).dropDuplicates(["url"])
+        # Each batch owns one folder, overwritten if the batch runs again.
+        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        pages = (spark.read.schema(PAGE_SCHEMA + ", batch_id BIGINT").parquet(store)
+                 .select("url", "status", "html", "fetched_at"))
         arrived = batch.select("url").distinct()
         listed = listing_pages(batch, base_url).select("ds")
         touched = (spark.read.schema(VISIT_SCHEMA).parquet(visits).join(arrived, "url", "left_semi").select("ds"))
@@ -51,6 +63,7 @@ def report_batch_fn(spark: SparkSession, location: str, base_url: str = DEFAULT_
              .partitionBy("ds").parquet(report))
         finally:
             days.unpersist()
+        mark_batch(spark, markers, "pages", batch_id)
 
     return run
 
