@@ -61,6 +61,7 @@ def test_land_and_expand_match_python(spark, folder):
 
 
 def test_corrupt_archive_gives_one_error_row(spark):
+    # Archives made up for the test; the second is deliberately truncated.
     good = io.BytesIO()
     with zipfile.ZipFile(good, "w") as z:
         z.writestr("a.dem", b"x")
@@ -83,6 +84,7 @@ def test_corrupt_archive_gives_one_error_row(spark):
 def test_match_id_removes_every_rar(spark):
     from replaykit.functions.columns import match_id_from_path
 
+    # Archive paths made up for the test.
     df = spark.createDataFrame([("/tmp/d/a.rar.b.rar",), ("/tmp/d/70.rar",)], "p STRING")
     assert [r[0] for r in df.select(match_id_from_path("p")).collect()] == ["a.b", "70"]
 
