@@ -154,3 +154,22 @@ def test_require_status_rejects_or_fails(spark):
     checked, _ = crawl.require_status(df, on_error="fail")
     with pytest.raises(Exception, match="Error 503 for u2|Error None for u3"):
         checked.collect()
+
+
+def test_utc_formatting_ignores_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from replaykit.functions.columns import format_run_time
+    from replaykit.sources.archives import utc_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ts = datetime(2022, 1, 5, 1, 0, 0, tzinfo=timezone.utc)
+        row = (spark.createDataFrame([(ts,)], "t TIMESTAMP")
+               .select(format_run_time("t").alias("f"), utc_day(F.col("t")).alias("d")).first())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["f"], row["d"]) == ("Jan-05 01:00:00", "2022-01-05")
