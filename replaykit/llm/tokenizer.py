@@ -11,6 +11,7 @@ as soon as all live guesses agree on it, which takes a look ahead of a few bytes
 from __future__ import annotations
 
 import base64
+import bisect
 import codecs
 import os
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        self.sorted = sorted(ranks)
         self.edges: dict[int, tuple[list, list]] = {}
         self._reset()
 
@@ -75,16 +76,25 @@ class Transducer:
             self.labels.append((last, opened))
         return number
 
+    def _hopeful(self, last: int, opened: bytes) -> bool:
+        """Whether some longer token that begins with ``opened`` may stand after ``last``."""
+        place = bisect.bisect_right(self.sorted, opened)
+        while place < len(self.sorted) and self.sorted[place].startswith(opened):
+            if self._follows(last, self.ranks[self.sorted[place]]):
+                return True
+            place += 1
+        return False
+
     def _move(self, node: int, byte: int) -> tuple[tuple[int, int], ...]:
         """Where a guess may go on: the token stays open (-1), or closes."""
         last, opened = self.labels[node]
         opened += bytes([byte])
         found = []
-        if opened in self.prefixes:
+        if self._hopeful(last, opened):
             found.append((self._node(last, opened), -1))
-            token = self.ranks.get(opened)
-            if token is not None and self._follows(last, token):
-                found.append((self._node(token, b""), token))
+        token = self.ranks.get(opened)
+        if token is not None and self._follows(last, token):
+            found.append((self._node(token, b""), token))
         self.moves[node << 8 | byte] = known = tuple(found)
         return known
 
@@ -196,11 +206,12 @@ def load_ranks(path: str | None = None) -> bytes:
 
 
 def encode_texts(df: DataFrame, ranks_path: str | None = None, text: str = "text",
-                 carry: list[str] | None = None) -> DataFrame:
+                 carry: list[str] | None = None, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit integers) and ``n_tokens``.
 
     Every text is encoded whole; null and empty texts give no tokens. The rank file is
     read once by the caller and sent along with the tasks, so executors need no copy.
+    With ``decode``, the tokens are decoded again in the same pass (see ``decode_tokens``).
     """
     content = load_ranks(ranks_path)
 
@@ -212,38 +223,41 @@ def encode_texts(df: DataFrame, ranks_path: str | None = None, text: str = "text
 
         def work(texts: pa.Array) -> list[pa.Array]:
             packed = [b"".join(map(pieces.__getitem__, find(t))) if t else b"" for t in texts.to_pylist()]
-            return [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64())]
+            found = [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64())]
+            return [*found, decoded(packed, pieces.transducer.tokens)] if decode else found
 
         return work
 
     fields = [StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())]
-    return append_columns(df, F.col(text), fields, start, carry)
+    return append_columns(df, F.col(text), fields + [StructField("decoded", BinaryType())] * decode, start, carry)
+
+
+def decoded(packed: list[bytes | None], vocabulary: dict[int, bytes], chunk: int = 65_536) -> pa.Array:
+    """The UTF-8 bytes of packed tokens, decoded in chunks."""
+    texts = []
+    for tokens in packed:
+        ids, stream = np.frombuffer(tokens or b"", "<u4"), StreamDecoder(vocabulary)
+        parts = [stream.feed(ids[i:i + chunk].tolist(), i + chunk >= len(ids)) for i in range(0, len(ids), chunk)]
+        texts.append("".join(parts).encode())
+    return pa.array(texts, pa.binary())
 
 
 def decode_tokens(df: DataFrame, ranks_path: str | None = None, tokens: str = "token_ids",
-                  carry: list[str] | None = None, chunk: int = 65_536) -> DataFrame:
+                  carry: list[str] | None = None) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes of the text that packed ``tokens`` stand for (null: none).
 
-    Tokens are decoded in chunks through ``StreamDecoder``. Bytes that are no character,
-    as cut token sequences may give, become the replacement character.
+    Bytes that are no character, as cut token sequences may give, become the replacement character.
     """
     content = load_ranks(ranks_path)
 
     def start():
         vocabulary = {rank: token for token, rank in read_ranks(content).items()}
-
-        def text_of(packed: bytes) -> bytes:
-            ids, stream = np.frombuffer(packed, "<u4"), StreamDecoder(vocabulary)
-            parts = [stream.feed(ids[i:i + chunk].tolist(), i + chunk >= len(ids)) for i in range(0, len(ids), chunk)]
-            return "".join(parts).encode()
-
-        return lambda packed: [pa.array([text_of(p) if p else b"" for p in packed.to_pylist()], pa.binary())]
+        return lambda packed: [decoded(packed.to_pylist(), vocabulary)]
 
     return append_columns(df, F.col(tokens), [StructField("decoded", BinaryType())], start, carry)
 
 
 def token_digests(spark, tables: str) -> DataFrame:
     """Tokenise every document and decode it again; digests of tokens and decoded text."""
-    encoded = encode_texts(documents(spark, tables), carry=["doc_id"])
-    return decode_tokens(encoded).select(
+    return encode_texts(documents(spark, tables), carry=["doc_id"], decode=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
