@@ -36,6 +36,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def powers(factor: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``factor``, from 1, modulo 2**64."""
+    steps = np.full(n, factor, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of rows of about ``most`` bytes at most (one longer text makes a run of its own)."""
     if not len(texts):
@@ -82,13 +89,10 @@ class Words:
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         lengths = self.ends - self.starts
-        powers = np.full(int(lengths.max()), _MULTIPLIER, np.uint64)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
         kept = self.data[inside]
         begins = np.cumsum(lengths) - lengths
         places = np.arange(len(kept)) - np.repeat(begins, lengths)
-        terms = (_BYTE_VALUES[kept]) * powers[places]
+        terms = _BYTE_VALUES[kept] * powers(_MULTIPLIER, int(lengths.max()))[places]
         return mix(np.add.reduceat(terms, begins) + lengths.astype(np.uint64))
 
 

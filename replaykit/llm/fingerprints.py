@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from replaykit.llm.batches import append_columns, mix, text_bytes
+from replaykit.llm.batches import append_columns, mix, powers, text_bytes
 
 HASHES = 64
 _FACTOR = 0x9E3779B97F4A7C15
@@ -40,7 +40,7 @@ def phrase_hashes(text: bytes, up: np.ndarray, down: np.ndarray) -> np.ndarray:
     """A hash of each phrase, from running sums; ``up`` and ``down`` hold powers of the factor and its inverse."""
     ends = np.array(phrase_ends(text), np.int64)
     starts = np.concatenate([[0], ends[:-1]])
-    sums = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * up[:len(text)])]).astype(np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(1)) * up[:len(text)]))
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -56,13 +56,9 @@ def fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint", ca
     def work(texts: pa.Array) -> list[pa.Array]:
         data, offsets = text_bytes(texts)
         longest = int(np.diff(offsets).max(initial=0)) + 1
-        powers = []
-        for factor in (_FACTOR, _INVERSE):
-            steps = np.full(longest, factor, np.uint64)
-            steps[0] = 1
-            powers.append(np.multiply.accumulate(steps))
+        steps = [powers(factor, longest) for factor in (_FACTOR, _INVERSE)]
         whole = data.tobytes()
-        return [pa.array([signature(phrase_hashes(whole[a:b], *powers)) if b > a else ""
+        return [pa.array([signature(phrase_hashes(whole[a:b], *steps)) if b > a else ""
                           for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], pa.string())]
 
     return append_columns(df, F.col(text), [StructField(name, StringType())], lambda: work, carry)
