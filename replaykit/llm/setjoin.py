@@ -24,10 +24,9 @@ from replaykit.llm.batches import Words, append_columns, documents, mix
 from replaykit.llm.components import components
 from replaykit.llm.order import stored
 
-# A shingle in more texts than this goes last in all orders, the most frequent first
-# choice if there are more than MOST_COMMON. This decides on speed only.
-COMMON = 24
-MOST_COMMON = 1 << 20
+# So many shingles (8 bytes each) can go last in all orders: those that several texts hold,
+# or the most frequent of them. Any order gives the same links; this one proposes few pairs.
+MOST_COMMON = 4 << 20
 # Up to this many ids (16 bytes each) are sent to all tasks; more are joined by a shuffle.
 SENT_IDS = 1 << 20
 SEEDS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
@@ -67,6 +66,19 @@ def set_id(shingles: np.ndarray) -> int:
     return int((mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64)) if len(shingles) else 0
 
 
+def common_shingles(tokens: DataFrame) -> np.ndarray:
+    """The shingles that occur more than once among ``tokens``, ascending; if they are more than
+    ``MOST_COMMON``, only those above the count that fits."""
+    repeated = stored(tokens.groupBy("token").count().filter("count > 1"), "repeated-shingles")
+    counts = Window.orderBy(F.desc("count"))
+    sizes = repeated.groupBy("count").agg(F.count("*").alias("n")).withColumn("sum", F.sum("n").over(counts))
+    least = sizes.filter(F.col("sum") <= MOST_COMMON).agg(F.min("count")).first()[0]
+    if least is None:
+        return np.zeros(0, np.uint64)
+    chosen = repeated.filter(F.col("count") >= least).select("token").toArrow().column("token").to_numpy()
+    return np.sort(chosen.view(np.uint64))
+
+
 def _signed(values: list[np.ndarray]) -> pa.Array:
     return pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64()))
 
@@ -106,9 +118,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         return [_signed([prefix(s, percent, np.zeros(0, np.uint64), extra=1.5) for s in shingle_sets(texts, width)])]
 
     firsts = append_columns(read, F.col("text"), [StructField("token", ArrayType(LongType()))], lambda: counted, [])
-    frequent = firsts.select(F.explode("token").alias("token")).groupBy("token").count().filter(F.col("count") > COMMON)
-    common = np.sort(np.array([r[0] for r in frequent.orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").collect()],
-                              np.int64).view(np.uint64))
+    common = common_shingles(firsts.select(F.explode("token").alias("token")))
 
     def marked(texts: pa.Array) -> list[pa.Array]:
         sets = list(shingle_sets(texts, width))
