@@ -86,20 +86,21 @@ def _signed(values: list[np.ndarray]) -> pa.Array:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b`` set ids) whose sets overlap enough."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sides = [sets.select(F.col("set").alias(s), F.struct("others", "shingles").alias(f"{s}_set"), F.col("size").alias(f"{s}_size"))
-             for s in "ab"]
-    close = (F.col("a_size") * 100 >= F.col("b_size") * percent) & (F.col("b_size") * 100 >= F.col("a_size") * percent)
-    both = pairs.join(sides[0], "a").join(sides[1], "b").filter(close).select("a", "b", "a_set", "b_set")
+    # Sizes and the prefixes under the other orders are small; whole sets travel only for pairs that pass them.
+    sides = [sets.select(F.col("set").alias(s), F.struct("size", "second", "third").alias(f"{s}_in")) for s in "ab"]
+    close = (F.col("a_in.size") * 100 >= F.col("b_in.size") * percent) & (F.col("b_in.size") * 100 >= F.col("a_in.size") * percent)
+    met = [F.arrays_overlap(f"a_in.{order}", f"b_in.{order}") for order in ("second", "third")]
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b").filter(close & met[0] & met[1]).select("a", "b")
+    whole = [sets.select(F.col("set").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab"]
+    both = pairs.join(whole[0], "a").join(whole[1], "b").select("a", "b", "a_set", "b_set")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = ({k: [np.frombuffer(p, np.uint64) for p in v] if isinstance(v, list) else np.frombuffer(v, np.uint64)
-                         for k, v in side.as_py().items()} for side in (x, y))
-                met = all(np.isin(p, q).any() for p, q in zip(x["others"], y["others"], strict=True))
-                common = len(np.intersect1d(x["shingles"], y["shingles"], assume_unique=True)) if met else 0
-                kept.append(common * 100 >= percent * (len(x["shingles"]) + len(y["shingles"]) - common))
+                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                kept.append(common * 100 >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return both.mapInArrow(run, "a long, b long")
@@ -141,14 +142,16 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     def whole(texts: pa.Array) -> list[pa.Array]:
         sets = list(shingle_sets(texts, width))
         return [pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([[prefix(s, percent, common, seed).tobytes() for seed in SEEDS] for s in sets], pa.list_(pa.binary())),
+                *[_signed([prefix(s, percent, common, seed) for s in sets]) for seed in SEEDS],
                 pa.array([s.tobytes() for s in sets], pa.binary())]
 
     sets = stored(append_columns(read.join(chosen, "doc_id"), F.col("text"), [
-        StructField("size", LongType()), StructField("others", ArrayType(BinaryType())), StructField("shingles", BinaryType())],
+        StructField("size", LongType()), StructField("second", ArrayType(LongType())), StructField("third", ArrayType(LongType())),
+        StructField("shingles", BinaryType())],
         lambda: whole, ["set"]), "shingle-sets")
 
-    hubs = shared.select(F.col("set").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
+    hubs = shared.groupBy(F.col("set").alias("a")).agg(F.min("low").alias("low"), F.max("high").alias("high")).select(
+        "a", F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
     links = stored(_linked(hubs, sets, percent), "links")
     roots = components(links)
     named = shared.select("set", "token").join(roots, F.col("set") == F.col("node"), "left").select(
