@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField
 
 from replaykit.llm.batches import Words, append_columns, documents, mix
 from replaykit.llm.components import components
@@ -131,7 +131,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     docs = stored(append_columns(read, F.col("text"), [StructField("size", LongType()), StructField("set", LongType()),
                                                        StructField("tokens", ArrayType(LongType()))], lambda: marked, ["doc_id"]), "shingles")
     token = Window.partitionBy("token")
-    shared = docs.select("set", F.explode("tokens").alias("token")).withColumns(
+    shared = docs.select("set", "size", F.explode("tokens").alias("token")).withColumns(
         {"low": F.min("set").over(token), "high": F.max("set").over(token)}).filter("low < high")
     shared = stored(shared.distinct(), "shared-shingles")
 
@@ -142,11 +142,12 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     def whole(texts: pa.Array) -> list[pa.Array]:
         sets = list(shingle_sets(texts, width))
         return [pa.array([len(s) for s in sets], pa.int64()),
-                *[_signed([prefix(s, percent, common, seed) for s in sets]) for seed in SEEDS],
+                *[pa.array([(prefix(s, percent, common, seed) >> np.uint64(33)).astype(np.int32) for s in sets], pa.list_(pa.int32()))
+                  for seed in SEEDS],
                 pa.array([s.tobytes() for s in sets], pa.binary())]
 
     sets = stored(append_columns(read.join(chosen, "doc_id"), F.col("text"), [
-        StructField("size", LongType()), StructField("second", ArrayType(LongType())), StructField("third", ArrayType(LongType())),
+        StructField("size", LongType()), StructField("second", ArrayType(IntegerType())), StructField("third", ArrayType(IntegerType())),
         StructField("shingles", BinaryType())],
         lambda: whole, ["set"]), "shingle-sets")
 
@@ -154,12 +155,13 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         "a", F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
     links = stored(_linked(hubs, sets, percent), "links")
     roots = components(links)
-    named = shared.select("set", "token").join(roots, F.col("set") == F.col("node"), "left").select(
-        "token", "set", F.coalesce("root", "set").alias("root"))
+    named = shared.select("set", "size", "token").join(roots, F.col("set") == F.col("node"), "left").select(
+        "token", "set", "size", F.coalesce("root", "set").alias("root"))
     open_rows = named.withColumns({"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter(
-        "low < high").select("token", "set", "root")
+        "low < high").select("token", "set", "size", "root")
     open_rows = stored(open_rows, "open-shingles")
-    rest = open_rows.alias("x").join(open_rows.alias("y"), "token").filter("x.root < y.root").select(
+    rest = open_rows.alias("x").join(open_rows.alias("y"), "token").filter("x.root < y.root").filter(
+        (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("y.size") * 100 >= F.col("x.size") * percent)).select(
         F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     roots = components(links.unionAll(stored(_linked(rest, sets, percent), "links")))
 

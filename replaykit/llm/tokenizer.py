@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import bisect
 import codecs
+import gc
 import os
 from collections.abc import Iterator
 
@@ -27,8 +28,8 @@ from replaykit.llm.batches import append_columns, documents, once_per_worker
 # How texts are cut before merges apply; no token crosses a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-MOST_STATES = 150_000
-MOST_PIECES = 400_000
+MOST_STATES = 220_000
+MOST_PIECES = 900_000
 NEVER = float("inf")
 
 
@@ -220,6 +221,9 @@ def encode_texts(df: DataFrame, ranks_path: str | None = None, text: str = "text
 
         find = regex.compile(SPLIT).findall
         pieces = once_per_worker(("pieces", content), lambda: Pieces(Transducer(read_ranks(content))))
+        # States are many small tuples without cycles, which the collector would search again and again.
+        gc.freeze()
+        gc.set_threshold(100_000, 50, 1_000)
 
         def work(texts: pa.Array) -> list[pa.Array]:
             packed = [b"".join(map(pieces.__getitem__, find(t))) if t else b"" for t in texts.to_pylist()]
