@@ -6,7 +6,7 @@ shingles propose pairs; the others must agree before the whole sets are compared
 put shingles that many texts hold last, so passages that recur everywhere propose nothing.
 
 Equal sets count as one. Groups of many near copies would still propose every pair among
-them. Therefore the texts that share a shingle are first compared with only two of them;
+them. Therefore each text is first compared with only two of those that share its shingles;
 afterwards only pairs that those links leave in different components are compared.
 """
 
@@ -131,7 +131,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     docs = stored(append_columns(read, F.col("text"), [StructField("size", LongType()), StructField("set", LongType()),
                                                        StructField("tokens", ArrayType(LongType()))], lambda: marked, ["doc_id"]), "shingles")
     token = Window.partitionBy("token")
-    shared = docs.select("set", "size", F.explode("tokens").alias("token")).withColumns(
+    shared = docs.select("set", "size", F.size("tokens").alias("most"), F.explode("tokens").alias("token")).withColumns(
         {"low": F.min("set").over(token), "high": F.max("set").over(token)}).filter("low < high")
     shared = stored(shared.distinct(), "shared-shingles")
 
@@ -151,8 +151,10 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         StructField("shingles", BinaryType())],
         lambda: whole, ["set"]), "shingle-sets")
 
-    hubs = shared.groupBy(F.col("set").alias("a")).agg(F.min("low").alias("low"), F.max("high").alias("high")).select(
-        "a", F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
+    # The text that holds fewest shingles of its own is most likely the one that the others were made from.
+    own = shared.groupBy("set").agg((F.max("most") - F.count("*")).alias("own"))
+    hubs = shared.join(own, "set").withColumn("hub", F.min(F.struct("own", "set")).over(token)).groupBy(F.col("set").alias("a")).agg(
+        F.min("hub").alias("hub"), F.min("low").alias("low")).select("a", F.explode(F.array("hub.set", "low")).alias("b")).filter("a <> b")
     links = stored(_linked(hubs, sets, percent), "links")
     roots = components(links)
     named = shared.select("set", "size", "token").join(roots, F.col("set") == F.col("node"), "left").select(
