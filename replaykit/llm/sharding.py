@@ -28,42 +28,36 @@ class Permutation:
         self.height = max(1, -(-rows // self.width))
         self.walk = self._longest_walk(spark)
 
-    def _noise(self, turn: int, half: Column, size: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(turn), half), F.lit(size))
+    def _noise(self, turn: Column, half: Column, size: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.seed), turn, half), F.lit(size))
 
-    def _halves(self, place: Column) -> Column:
-        return F.struct((place % self.width).alias("x"), F.floor(place / self.width).cast("long").alias("y"))
-
-    def _turn(self, halves: Column, turn: int, sign: int) -> Column:
+    def _turn(self, halves: Column, turn: Column, sign: int) -> Column:
+        """Shift one half by a hash of the other; the halves take turns."""
         x, y = halves["x"], halves["y"]
-        if turn % 2:
-            y = F.pmod(y + sign * self._noise(turn, x, self.height), F.lit(self.height))
-        else:
-            x = F.pmod(x + sign * self._noise(turn, y, self.width), F.lit(self.width))
-        return F.struct(x.alias("x"), y.alias("y"))
+        new_x = F.pmod(x + sign * self._noise(turn, y, self.width), F.lit(self.width))
+        new_y = F.pmod(y + sign * self._noise(turn, x, self.height), F.lit(self.height))
+        odd = turn % 2 == 1
+        return F.struct(F.when(odd, x).otherwise(new_x).alias("x"), F.when(odd, new_y).otherwise(y).alias("y"))
 
     def _once(self, place: Column, sign: int) -> Column:
-        """One pass of the network (sign -1: backwards). Each turn is bound as a lambda variable, so that
-        the expression stays linear in the number of turns."""
-        value = F.array(self._halves(place))
-        for turn in range(ROUNDS)[::sign]:
-            value = F.transform(value, lambda h: self._turn(h, turn, sign))
-        return F.element_at(F.transform(value, lambda h: h["x"] + h["y"] * self.width), 1)
+        """One pass of the network (sign -1: backwards)."""
+        turns = range(ROUNDS)[::sign]
+        halves = F.struct((place % self.width).alias("x"), F.floor(place / self.width).cast("long").alias("y"))
+        return F.aggregate(F.array(*map(F.lit, turns)), halves, lambda h, turn: self._turn(h, turn, sign),
+                           lambda h: h["x"] + h["y"] * self.width)
 
     def _longest_walk(self, spark) -> int:
         """How often a place may have to be permuted again: walks lead only through places
         past the last row, fewer than ``width``, so all of them are followed to their end."""
-        steps, outside = 0, spark.range(self.rows, self.width * self.height).select("id")
+        steps, outside = 0, spark.range(self.rows, self.width * self.height if self.rows else 0).select("id")
         while outside.limit(1).count():
             steps += 1
             outside = outside.select(self._once(F.col("id"), 1).alias("id")).filter(F.col("id") >= self.rows)
         return steps
 
     def _all(self, place: Column, sign: int) -> Column:
-        place = self._once(place, sign)
-        for _ in range(self.walk):
-            place = F.element_at(F.transform(F.array(place), lambda p: F.when(p < self.rows, p).otherwise(self._once(p, sign))), 1)
-        return place
+        steps = F.sequence(F.lit(0), F.lit(self.walk))
+        return F.aggregate(steps, place, lambda p, i: F.when((i == 0) | (p >= self.rows), self._once(p, sign)).otherwise(p))
 
     def forward(self, number: Column) -> Column:
         return self._all(number.cast("long"), 1)

@@ -58,7 +58,7 @@ def find_voters(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         clean = all_rows - toxic
         gain = np.nan_to_num(toxic * np.log(toxic / (all_rows * share))) + np.nan_to_num(
             clean * np.log(clean / (all_rows * (1 - share))))
-    gain[toxic <= 2 * share * all_rows] = 0
+    gain[toxic <= min(2 * share, (1 + share) / 2) * all_rows] = 0
     best = np.argsort(-gain, kind="stable")[:MOST_VOTERS]
     return np.sort(best[gain[best] > LEAST_GAIN])
 
