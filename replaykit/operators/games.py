@@ -407,19 +407,21 @@ def pair_grenades(grenades: DataFrame, tick_rate: int = TICK_RATE) -> DataFrame:
     The parser's rows give a per-entity event stream (a throw at ``throwTick`` and,
     when known, a destroy at ``destroyTick``). Ordered by tick, the event after a
     throw is its pair only if it is a destroy; a second throw of the same entity
-    in between leaves the first throw unpaired.
+    in between leaves the first throw unpaired. On one tick, the destruction of an
+    earlier throw comes before a new throw, and a throw before its own destruction.
     """
     g = distinct_rows(grenades, ["roundNum", "entityId", "throwTick", "destroyTick", "grenadeType"],
                       cluster_by=(*ROUND, "entityId"))
     ok = _all_not_null(["roundNum", "entityId", "throwTick"])
     throws = g.filter(ok).select(*ROUND, "entityId", F.col("throwTick").alias("_t"), F.lit(0).alias("_kind"),
-                                 "pos", "throwTick", "destroyTick", "grenadeType")
+                                 F.lit(1).alias("_turn"), "pos", "throwTick", "destroyTick", "grenadeType")
     destroys = g.filter(ok & F.col("destroyTick").isNotNull()).select(
-        *ROUND, "entityId", F.col("destroyTick").alias("_t"), F.lit(1).alias("_kind"), "pos",
+        *ROUND, "entityId", F.col("destroyTick").alias("_t"), F.lit(1).alias("_kind"),
+        F.when(F.col("destroyTick") > F.col("throwTick"), 0).otherwise(2).alias("_turn"), "pos",
         F.lit(None).cast("int").alias("throwTick"), F.lit(None).cast("int").alias("destroyTick"),
         F.lit(None).cast("string").alias("grenadeType"))
     stream = throws.unionByName(destroys)
-    w = Window.partitionBy(*ROUND, "entityId").orderBy("_t", "_kind", "pos")
+    w = Window.partitionBy(*ROUND, "entityId").orderBy("_t", "_turn", "pos")
     nxt = F.lead(F.struct("_kind", "_t")).over(w)
     paired = (stream.withColumn("_next", nxt).filter(F.col("_kind") == 0)
               .withColumn("pairedDestroyTick", F.when(F.col("_next._kind") == 1, F.col("_next._t"))))

@@ -3,6 +3,9 @@ which rows escape deduplication, what was delivered twice, and an index of repla
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +45,8 @@ def null_key_rows(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         cols = [c for c in spec(name).key if c != "matchID"]
-        flags = distinct_rows(df, [F.col(c).isNull().alias(c) for c in cols])
+        some_null = reduce(or_, [F.col(c).isNull() for c in cols])
+        flags = distinct_rows(df.filter(some_null), [F.col(c).isNull().alias(c) for c in cols])
         sums = flags.agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in cols])
         parts.append(sums.select(F.explode(F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("key_column"),

@@ -77,7 +77,7 @@ def player_game_stats(kills: DataFrame, damages: DataFrame) -> DataFrame:
     k = distinct_rows(kills, ["attackerSteamID", "victimSteamID", "assisterSteamID", "attackerSide",
                               "victimSide", "isHeadshot"])
     enemy = _enemy()
-    hs = enemy & (F.col("isHeadshot") == F.lit(True))
+    hs = enemy & F.coalesce(F.col("isHeadshot"), F.lit(False))
     roles = k.select(*GAME, F.explode(F.array(
         F.struct(F.col("attackerSteamID").alias("steamID"), enemy.cast("long").alias("kills"),
                  F.lit(0).cast("long").alias("deaths"), F.lit(0).cast("long").alias("assists"),

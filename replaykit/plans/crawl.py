@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import absolute_url, error_text, format_run_time, listing_url
 from ..operators.html import html_elements as parse_html
 from ..operators.html import listing_rows, page_links
+from ..session import new_run_folder
 from ..sources.tables import read_table
 
 DEFAULT_BASE_URL = "https://stats.example"
@@ -303,27 +304,38 @@ def html_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_html(read_table(spark, tables_dir, "crawl_pages"))
 
 
-def extract_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _store_rejects(rejects: DataFrame, location: str | None) -> None:
+    """Add rejects to the table ``_rejects`` under ``location`` (a fresh run folder by default)."""
+    location = location or new_run_folder(rejects.sparkSession, "links")
+    rejects.write.mode("append").parquet(f"{location}/_rejects")
+
+
+def extract_listing_links(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Statistics page links of every listing page, in page order."""
-    rows, _ = extract_listing(read_table(spark, tables_dir, "crawl_pages"))
+    rows, rejects = extract_listing(read_table(spark, tables_dir, "crawl_pages"))
+    _store_rejects(rejects, location)
     return rows
 
 
-def extract_match_page_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_match_page_link(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Match-page link of every fetched statistics page."""
-    rows, _ = extract_match_page(read_table(spark, tables_dir, "crawl_pages"))
+    rows, rejects = extract_match_page(read_table(spark, tables_dir, "crawl_pages"))
+    _store_rejects(rejects, location)
     return rows
 
 
-def extract_demo_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_demo_link(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Download link of every fetched match page, NULL when it offers none."""
-    rows, _ = extract_demo(read_table(spark, tables_dir, "crawl_pages"))
+    rows, rejects = extract_demo(read_table(spark, tables_dir, "crawl_pages"))
+    _store_rejects(rejects, location)
     return rows
 
 
-def resolve_demo_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolve_demo_links(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Replay download links of every listed day, in listing order."""
-    return resolve(read_table(spark, tables_dir, "crawl_pages")).links
+    resolved = resolve(read_table(spark, tables_dir, "crawl_pages"))
+    _store_rejects(resolved.rejects, location)
+    return resolved.links
 
 
 def page_status_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
