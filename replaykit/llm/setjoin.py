@@ -7,16 +7,18 @@ put shingles that many texts hold last, so passages that recur everywhere propos
 
 Equal sets count as one. Groups of many near copies would still propose every pair among
 them. Therefore each text is first compared with only two of those that share its shingles;
-afterwards only pairs that those links leave in different components are compared.
+afterwards only pairs that those links leave in different components are compared, and of
+those only pairs whose rarest shingles meet early enough for the overlap they need.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField
 
@@ -106,6 +108,49 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
+def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``sets`` with different ``root`` that may still overlap enough.
+
+    Shingles are ordered anew by the number of these sets that hold them. What only one holds
+    comes first, so that variants of one text with too many changes of their own meet nowhere.
+    A pair's first common shingle must leave room for the overlap that their two sizes need.
+    """
+
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column(3).to_pylist()
+            rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) // 8 for s in sets]))
+            tokens = pa.array(np.frombuffer(b"".join(sets), np.int64))
+            yield pa.RecordBatch.from_arrays([*[batch.column(i).take(rows) for i in range(3)], tokens], names=["set", "size", "root", "token"])
+
+    def room(size: Column, other: Column) -> Column:
+        """The last place of a set's first common shingle with a set of size ``other``."""
+        return size - F.ceil((size + other) * percent / (100 + percent)) + 1
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) * steps).cast("int")
+
+    steps = 4 / math.log(100 / percent) if percent < 100 else 1.0
+    size, least = F.col("size"), F.ceil(F.col("size") * percent / 100)
+    rows = stored(sets.select("set", "size", "root", "shingles").mapInArrow(exploded, "set long, size long, root long, token long"), "open-shingles")
+    held = rows.groupBy("token").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).filter("n > 1")
+    one = Window.partitionBy("set")
+    placed = rows.join(held, "token").withColumn(
+        "place", size - F.count("*").over(one) + F.row_number().over(one.orderBy("n", "token"))).filter(
+        (F.col("place") <= room(size, least)) & (F.col("low") < F.col("high"))).select("token", "set", "size", "root", "place")
+    placed = stored(placed, "first-shingles")
+    token = Window.partitionBy("token")
+    placed = placed.withColumns({"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter("low < high")
+    # The smaller set of a pair meets the larger one in its own class of sizes.
+    smaller = placed.filter(F.col("place") <= room(size, size)).withColumn("class", size_class(size))
+    larger = placed.withColumn("class", F.explode(F.sequence(size_class(least), size_class(size)))).filter(
+        F.col("place") <= room(size, F.greatest(least, F.floor(F.exp(F.col("class") / steps)) - 1)))
+    x, y = F.col("x.size"), F.col("y.size")
+    return smaller.alias("x").join(larger.alias("y"), ["token", "class"]).filter(
+        (F.col("x.root") != F.col("y.root")) & (x <= y) & (F.col("x.place") <= room(x, y)) & (F.col("y.place") <= room(y, x))).select(
+        F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+
+
 def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``df`` (``doc_id``, ``text``).
 
@@ -157,14 +202,10 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         F.min("hub").alias("hub"), F.min("low").alias("low")).select("a", F.explode(F.array("hub.set", "low")).alias("b")).filter("a <> b")
     links = stored(_linked(hubs, sets, percent), "links")
     roots = components(links)
-    named = shared.select("set", "size", "token").join(roots, F.col("set") == F.col("node"), "left").select(
-        "token", "set", "size", F.coalesce("root", "set").alias("root"))
-    open_rows = named.withColumns({"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter(
-        "low < high").select("token", "set", "size", "root")
-    open_rows = stored(open_rows, "open-shingles")
-    rest = open_rows.alias("x").join(open_rows.alias("y"), "token").filter("x.root < y.root").filter(
-        (F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("y.size") * 100 >= F.col("x.size") * percent)).select(
-        F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+    named = shared.select("set", "token").join(roots, F.col("set") == F.col("node"), "left").select(
+        "token", "set", F.coalesce("root", "set").alias("root"))
+    apart = named.withColumns({"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter("low < high")
+    rest = _open_pairs(sets.join(apart.select("set", "root").distinct(), "set"), percent)
     roots = components(links.unionAll(stored(_linked(rest, sets, percent), "links")))
 
     classes = docs.join(roots, F.col("set") == F.col("node"), "left").select(
