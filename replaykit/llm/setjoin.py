@@ -32,6 +32,8 @@ MOST_COMMON = 4 << 20
 # Up to this many ids (16 bytes each) are sent to all tasks; more are joined by a shuffle.
 SENT_IDS = 1 << 20
 SEEDS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
+# Longs of 64 bits in a set's parity sketch; more bits tell more unlike sets apart unread.
+SKETCH_LONGS = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -68,6 +70,25 @@ def set_id(shingles: np.ndarray) -> int:
     return int((mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64)) if len(shingles) else 0
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of some hundred slots, whether an odd number of shingles falls there. The
+    sketches of two sets differ in at most as many bits as the sets differ in shingles."""
+    slots = mix(shingles + np.uint64(1)) % np.uint64(64 * SKETCH_LONGS)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def overlap_needed(size: Column, other: Column, percent: int) -> Column:
+    return F.ceil((size + other) * percent / (100 + percent))
+
+
+def alike(x: str, y: str, percent: int) -> Column:
+    """Whether the sketches (``bits``) of two sets leave room for the overlap that they need."""
+    differ = sum((F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return differ <= sizes[0] + sizes[1] - overlap_needed(*sizes, percent) * 2
+
+
 def common_shingles(tokens: DataFrame) -> np.ndarray:
     """The shingles that occur more than once among ``tokens``, ascending; if they are more than
     ``MOST_COMMON``, only those above the count that fits."""
@@ -89,10 +110,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b`` set ids) whose sets overlap enough."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # Sizes and the prefixes under the other orders are small; whole sets travel only for pairs that pass them.
-    sides = [sets.select(F.col("set").alias(s), F.struct("size", "second", "third").alias(f"{s}_in")) for s in "ab"]
+    sides = [sets.select(F.col("set").alias(s), F.struct("size", "bits", "second", "third").alias(f"{s}_in")) for s in "ab"]
     close = (F.col("a_in.size") * 100 >= F.col("b_in.size") * percent) & (F.col("b_in.size") * 100 >= F.col("a_in.size") * percent)
     met = [F.arrays_overlap(f"a_in.{order}", f"b_in.{order}") for order in ("second", "third")]
-    pairs = pairs.join(sides[0], "a").join(sides[1], "b").filter(close & met[0] & met[1]).select("a", "b")
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b").filter(close & alike("a_in", "b_in", percent) & met[0] & met[1]).select("a", "b")
     whole = [sets.select(F.col("set").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab"]
     both = pairs.join(whole[0], "a").join(whole[1], "b").select("a", "b", "a_set", "b_set")
 
@@ -108,47 +129,56 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``sets`` with different ``root`` that may still overlap enough.
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of ``sets`` that must meet those of a linked set, with their ``place``.
 
     Shingles are ordered anew by the number of these sets that hold them. What only one holds
-    comes first, so that variants of one text with too many changes of their own meet nowhere.
-    A pair's first common shingle must leave room for the overlap that their two sizes need.
+    (``own`` many) comes first, so variants of one text with too many changes meet nowhere.
     """
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = batch.column(3).to_pylist()
+            sets = batch.column(1).to_pylist()
             rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) // 8 for s in sets]))
             tokens = pa.array(np.frombuffer(b"".join(sets), np.int64))
-            yield pa.RecordBatch.from_arrays([*[batch.column(i).take(rows) for i in range(3)], tokens], names=["set", "size", "root", "token"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), tokens], names=["set", "token"])
 
-    def room(size: Column, other: Column) -> Column:
-        """The last place of a set's first common shingle with a set of size ``other``."""
-        return size - F.ceil((size + other) * percent / (100 + percent)) + 1
+    rows = stored(sets.select("set", "shingles").mapInArrow(exploded, "set long, token long"), "open-shingles")
+    held = rows.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
+    one, size = Window.partitionBy("set"), F.col("size")
+    placed = rows.join(held, "token").withColumns({"shared": F.count("*").over(one), "place": F.row_number().over(one.orderBy("n", "token"))})
+    return placed.join(sets.select("set", "size", "bits"), "set").withColumn("own", size - F.col("shared")).withColumn(
+        "place", F.col("place") + F.col("own")).filter(
+        F.col("place") <= size - overlap_needed(size, F.ceil(size * percent / 100), percent) + 1).drop("n", "shared")
+
+
+def _apart(firsts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``firsts`` whose token sets of several components hold, with their ``root``."""
+    token = Window.partitionBy("token")
+    return firsts.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set")).drop("node").withColumns(
+        {"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter("low < high").drop("low", "high")
+
+
+def _open_pairs(firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets in different components that may still overlap enough: their
+    first common shingle and their sketches leave room for the overlap that their sizes need."""
+    steps = 4 / math.log(100 / percent) if percent < 100 else 1.0
+
+    def last_place(size: Column, other: Column) -> Column:
+        return size - overlap_needed(size, other, percent) + 1
 
     def size_class(size: Column) -> Column:
         return F.floor(F.log(size) * steps).cast("int")
 
-    steps = 4 / math.log(100 / percent) if percent < 100 else 1.0
-    size, least = F.col("size"), F.ceil(F.col("size") * percent / 100)
-    rows = stored(sets.select("set", "size", "root", "shingles").mapInArrow(exploded, "set long, size long, root long, token long"), "open-shingles")
-    held = rows.groupBy("token").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).filter("n > 1")
-    one = Window.partitionBy("set")
-    placed = rows.join(held, "token").withColumn(
-        "place", size - F.count("*").over(one) + F.row_number().over(one.orderBy("n", "token"))).filter(
-        (F.col("place") <= room(size, least)) & (F.col("low") < F.col("high"))).select("token", "set", "size", "root", "place")
-    placed = stored(placed, "first-shingles")
-    token = Window.partitionBy("token")
-    placed = placed.withColumns({"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter("low < high")
     # The smaller set of a pair meets the larger one in its own class of sizes.
-    smaller = placed.filter(F.col("place") <= room(size, size)).withColumn("class", size_class(size))
-    larger = placed.withColumn("class", F.explode(F.sequence(size_class(least), size_class(size)))).filter(
-        F.col("place") <= room(size, F.greatest(least, F.floor(F.exp(F.col("class") / steps)) - 1)))
+    size, place, least = F.col("size"), F.col("place"), F.ceil(F.col("size") * percent / 100)
+    smaller = firsts.filter(place <= last_place(size, size)).withColumn("class", size_class(size))
+    larger = firsts.withColumn("class", F.explode(F.sequence(size_class(least), size_class(size)))).filter(
+        place <= last_place(size, F.greatest(least, F.floor(F.exp(F.col("class") / steps)) - 1)))
     x, y = F.col("x.size"), F.col("y.size")
     return smaller.alias("x").join(larger.alias("y"), ["token", "class"]).filter(
-        (F.col("x.root") != F.col("y.root")) & (x <= y) & (F.col("x.place") <= room(x, y)) & (F.col("y.place") <= room(y, x))).select(
-        F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+        (F.col("x.root") != F.col("y.root")) & (x <= y) & (F.col("x.place") <= last_place(x, y)) & (F.col("y.place") <= last_place(y, x))
+        & alike("x", "y", percent)).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
 
 
 def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -189,11 +219,12 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         return [pa.array([len(s) for s in sets], pa.int64()),
                 *[pa.array([(prefix(s, percent, common, seed) >> np.uint64(33)).astype(np.int32) for s in sets], pa.list_(pa.int32()))
                   for seed in SEEDS],
+                _signed([sketch(s) for s in sets]),
                 pa.array([s.tobytes() for s in sets], pa.binary())]
 
     sets = stored(append_columns(read.join(chosen, "doc_id"), F.col("text"), [
         StructField("size", LongType()), StructField("second", ArrayType(IntegerType())), StructField("third", ArrayType(IntegerType())),
-        StructField("shingles", BinaryType())],
+        StructField("bits", ArrayType(LongType())), StructField("shingles", BinaryType())],
         lambda: whole, ["set"]), "shingle-sets")
 
     # The text that holds fewest shingles of its own is most likely the one that the others were made from.
@@ -202,11 +233,19 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         F.min("hub").alias("hub"), F.min("low").alias("low")).select("a", F.explode(F.array("hub.set", "low")).alias("b")).filter("a <> b")
     links = stored(_linked(hubs, sets, percent), "links")
     roots = components(links)
-    named = shared.select("set", "token").join(roots, F.col("set") == F.col("node"), "left").select(
-        "token", "set", F.coalesce("root", "set").alias("root"))
-    apart = named.withColumns({"low": F.min("root").over(token), "high": F.max("root").over(token)}).filter("low < high")
-    rest = _open_pairs(sets.join(apart.select("set", "root").distinct(), "set"), percent)
-    roots = components(links.unionAll(stored(_linked(rest, sets, percent), "links")))
+    open_sets = sets.join(_apart(shared.select("token", "set"), roots).select("set").distinct(), "set")
+    firsts = stored(_first_shingles(open_sets, percent), "first-shingles")
+    # Variants whose original is missing gather around the one with fewest shingles of its own.
+    while True:
+        apart = stored(_apart(firsts, roots), "open-shingles")
+        centres = apart.withColumn("hub", F.min(F.struct("own", "set", "root")).over(token)).filter("root <> hub.root").groupBy(
+            F.col("set").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.set").alias("b"))
+        found = stored(_linked(centres, sets, percent), "links")
+        if found.isEmpty():
+            break
+        links = links.unionAll(found)
+        roots = components(links)
+    roots = components(links.unionAll(stored(_linked(_open_pairs(apart, percent), sets, percent), "links")))
 
     classes = docs.join(roots, F.col("set") == F.col("node"), "left").select(
         "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set")).alias("root"))
