@@ -108,7 +108,10 @@ def _signed(values: list[np.ndarray]) -> pa.Array:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b`` set ids) whose sets overlap enough."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    if pairs.count() * 2 <= SENT_IDS:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        sets = sets.join(F.broadcast(ends), "set", "left_semi")
     # Sizes and the prefixes under the other orders are small; whole sets travel only for pairs that pass them.
     sides = [sets.select(F.col("set").alias(s), F.struct("size", "bits", "second", "third").alias(f"{s}_in")) for s in "ab"]
     close = (F.col("a_in.size") * 100 >= F.col("b_in.size") * percent) & (F.col("b_in.size") * 100 >= F.col("a_in.size") * percent)
