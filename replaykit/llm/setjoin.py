@@ -6,9 +6,10 @@ shingles propose pairs; the others must agree before the whole sets are compared
 put shingles that many texts hold last, so passages that recur everywhere propose nothing.
 
 Equal sets count as one. Groups of many near copies would still propose every pair among
-them. Therefore each text is first compared with only two of those that share its shingles;
-afterwards only pairs that those links leave in different components are compared, and of
-those only pairs whose rarest shingles meet early enough for the overlap they need.
+them. Therefore each text is first compared with only two of those that share its shingles,
+then with the most central text of another component, until that gives no new link. Of the
+pairs still in different components, only those are compared whose rarest shingles and
+parity sketches leave room for the overlap that their sizes need.
 """
 
 from __future__ import annotations
