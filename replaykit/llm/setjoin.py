@@ -107,18 +107,25 @@ def _signed(values: list[np.ndarray]) -> pa.Array:
     return pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64()))
 
 
+def _named(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``sets`` that ``pairs`` name; all of them if the ids are too many to send to all tasks."""
+    if pairs.count() * 2 > SENT_IDS:
+        return sets
+    return sets.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "set", "left_semi")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b`` set ids) whose sets overlap enough."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    if pairs.count() * 2 <= SENT_IDS:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        sets = sets.join(F.broadcast(ends), "set", "left_semi")
     # Sizes and the prefixes under the other orders are small; whole sets travel only for pairs that pass them.
-    sides = [sets.select(F.col("set").alias(s), F.struct("size", "bits", "second", "third").alias(f"{s}_in")) for s in "ab"]
+    small = _named(sets, pairs)
+    sides = [small.select(F.col("set").alias(s), F.struct("size", "bits", "second", "third").alias(f"{s}_in")) for s in "ab"]
     close = (F.col("a_in.size") * 100 >= F.col("b_in.size") * percent) & (F.col("b_in.size") * 100 >= F.col("a_in.size") * percent)
     met = [F.arrays_overlap(f"a_in.{order}", f"b_in.{order}") for order in ("second", "third")]
-    pairs = pairs.join(sides[0], "a").join(sides[1], "b").filter(close & alike("a_in", "b_in", percent) & met[0] & met[1]).select("a", "b")
-    whole = [sets.select(F.col("set").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab"]
+    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").filter(
+        close & alike("a_in", "b_in", percent) & met[0] & met[1]).select("a", "b"), "close-pairs")
+    named = _named(sets, pairs)
+    whole = [named.select(F.col("set").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab"]
     both = pairs.join(whole[0], "a").join(whole[1], "b").select("a", "b", "a_set", "b_set")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +154,10 @@ def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
             tokens = pa.array(np.frombuffer(b"".join(sets), np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), tokens], names=["set", "token"])
 
-    rows = stored(sets.select("set", "shingles").mapInArrow(exploded, "set long, token long"), "open-shingles")
-    held = rows.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
+    rows = sets.select("set", "shingles").mapInArrow(exploded, "set long, token long")
+    held = rows.withColumn("n", F.count("*").over(Window.partitionBy("token"))).filter("n > 1")
     one, size = Window.partitionBy("set"), F.col("size")
-    placed = rows.join(held, "token").withColumns({"shared": F.count("*").over(one), "place": F.row_number().over(one.orderBy("n", "token"))})
+    placed = held.withColumns({"shared": F.count("*").over(one), "place": F.row_number().over(one.orderBy("n", "token"))})
     return placed.join(sets.select("set", "size", "bits"), "set").withColumn("own", size - F.col("shared")).withColumn(
         "place", F.col("place") + F.col("own")).filter(
         F.col("place") <= size - overlap_needed(size, F.ceil(size * percent / 100), percent) + 1).drop("n", "shared")
@@ -237,8 +244,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         F.min("hub").alias("hub"), F.min("low").alias("low")).select("a", F.explode(F.array("hub.set", "low")).alias("b")).filter("a <> b")
     links = stored(_linked(hubs, sets, percent), "links")
     roots = components(links)
-    open_sets = sets.join(_apart(shared.select("token", "set"), roots).select("set").distinct(), "set")
-    firsts = stored(_first_shingles(open_sets, percent), "first-shingles")
+    firsts = stored(_first_shingles(sets, percent), "first-shingles")
     # Variants whose original is missing gather around the one with fewest shingles of its own.
     while True:
         apart = stored(_apart(firsts, roots), "open-shingles")
