@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.columns import match_id_from_path
 from ..schemas import ALL_TARGETS, LINEAGE, MAX_TEXT, TABLES, TableSpec, spec
 from .dedup import ROW_ID, dedup_first, new_rows
+from .sizing import stored_side
 
 REJECT_SCHEMA = "ds STRING, stage STRING, item STRING, reason STRING"
 
@@ -65,9 +66,10 @@ def fill_defaults(rows: DataFrame, table: TableSpec) -> DataFrame:
     return out
 
 
-def violation_reason(table: TableSpec, present: set[str]) -> Column:
+def violation_reason(table: TableSpec, present: dict[str, T.DataType]) -> Column:
     """Why a row breaks a declared constraint, or NULL: a NULL required boolean
-    (an absent column counts as NULL) or a text over 255 characters."""
+    (an absent column counts as NULL), a text over 255 characters or a number that
+    a 32-bit integer column cannot hold. ``present`` has the rows' columns and types."""
     checks: list[Column] = []
     for c in table.required:
         cond = F.col(c).isNull() if c in present else F.lit(True)
@@ -75,6 +77,9 @@ def violation_reason(table: TableSpec, present: set[str]) -> Column:
     for c in table.text_columns:
         if c in present:
             checks.append(F.when(F.length(c) > MAX_TEXT, F.lit(f"too_long {c}")))
+    for f in table.schema.fields:
+        if isinstance(f.dataType, T.IntegerType) and isinstance(present.get(f.name), (T.LongType, T.DoubleType, T.FloatType)):
+            checks.append(F.when(~F.col(f.name).between(-2**31, 2**31 - 1), F.lit(f"out_of_range {f.name}")))
     return F.coalesce(*checks) if checks else F.lit(None).cast("string")
 
 
@@ -107,20 +112,20 @@ def plan_load(rows: DataFrame, table: str, keys: str = "declared", on_error: str
         raise ValueError("on_error must be 'reject' or 'fail'")
     t = spec(table)
     stamped = fill_defaults(stamp_lineage(rows, t), t)
-    present = set(stamped.columns)
-    reason = violation_reason(t, present)
+    reason = violation_reason(t, {f.name: f.dataType for f in stamped.schema.fields})
     if on_error == "fail":
         reason = F.when(reason.isNotNull(), F.raise_error(F.concat(
             F.lit(f"{t.target} refuses a row of "), replay_item(), F.lit(": "), reason))).cast("string")
     flagged = stamped.withColumn("_reason", reason)
-    # One small row per offending replay (combined map-side); the anti-join below
-    # is broadcast by adaptive execution when that set is small at run time.
+    # One small row per offending replay (combined map-side), stored first: sent to
+    # every task, it filters the wide rows where they are read.
     bad = (flagged.filter(F.col("_reason").isNotNull())
            .groupBy("archive", "demo")
            .agg(F.min("ds").alias("ds"), F.min("_reason").alias("reason")))
+    bad = stored_side(bad, "refused-replays")
     rejects = bad.select("ds", F.lit(f"load_{table}").alias("stage"),
                          replay_item().alias("item"), "reason")
-    good = flagged.drop("_reason").join(bad.select("archive", "demo"), ["archive", "demo"], "left_anti")
+    good = stamped.join(bad.select("archive", "demo"), ["archive", "demo"], "left_anti")
     shaped = conform(good, t)
     kept = dedup_first(shaped, t.key_for(keys), ROW_ID, null_safe=(keys == "wide"))
     return LoadPlan(kept=kept, rejects=rejects)
@@ -177,14 +182,15 @@ def stored_keys_for(spark: SparkSession, batch: DataFrame, location: str, table:
     """Stored key columns, limited to the match ids present in ``batch``.
 
     Every key starts with ``matchID``, so only stored keys of those matches can
-    conflict. The batch's match ids are a small set that adaptive execution
-    broadcasts, so the rest of the stored keys are dropped before any shuffle.
+    conflict. The batch's match ids are stored and sent to every task, so the
+    rest of the stored keys are dropped before any shuffle.
     """
     existing = read_target(spark, location, table).select(*key)
     if "matchID" not in key:
         return existing
     ids = match_ids if match_ids is not None else batch.select("matchID").distinct()
-    return existing.join(ids.filter(F.col("matchID").isNotNull()), "matchID", "left_semi")
+    ids = stored_side(ids.filter(F.col("matchID").isNotNull()), "batch-matches")
+    return existing.join(ids, "matchID", "left_semi")
 
 
 def write_target(rows: DataFrame, location: str, table: str, key=()) -> None:

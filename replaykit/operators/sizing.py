@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_folder
+
 # Broadcast a side only when the optimizer's size estimate is below this bound.
 DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -17,6 +19,20 @@ def planned_size(df: DataFrame) -> int | None:
         return None
 
 
+def stored_side(df: DataFrame, job: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Store ``df`` in the shared folder and broadcast it if its rows, as measured, fit in ``max_bytes``.
+
+    The other side of a join is then filtered in place instead of being shuffled
+    first. A larger ``df`` comes back without a hint and joins by a shuffle.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in rows.columns),
+                F.lit(16 * (1 + len(rows.columns))))
+    return F.broadcast(rows) if (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes else rows
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast only when the planned size is known and below ``max_bytes``.
 

@@ -323,13 +323,15 @@ def ingest_days(spark: SparkSession, tables_dir: str, location: str | None = Non
 
     def load_one(table: str) -> DataFrame:
         # Counts before the append are materialised first; the new rows per day
-        # are the difference after it.
-        before = _counts_by_day(read_target(spark, location, table), table).checkpoint(eager=True)
+        # are the difference after it. Only the batch's own days (a short list) can
+        # change, so no other partition is read.
         rows = read_events(spark, tables_dir, table)
+        touched = F.col("ds").isin([r["ds"] for r in rows.select("ds").distinct().collect() if r["ds"] is not None])
+        before = _counts_by_day(read_target(spark, location, table).filter(touched), table).checkpoint(eager=True)
         plan = plan_load(rows, table)
         insert_ignore(spark, plan.kept, location, table, match_ids=batch_match_ids(rows))
         plan.rejects.write.mode("append").partitionBy("ds").parquet(f"{location}/_rejects/table={table}")
-        after = _counts_by_day(read_target(spark, location, table), table)
+        after = _counts_by_day(read_target(spark, location, table).filter(touched), table)
         return (after.join(before.withColumnRenamed("n", "n0"), ["ds", "table_name"], "left")
                 .select("ds", "table_name", (F.col("n") - F.coalesce("n0", F.lit(0))).alias("n")))
 
