@@ -217,7 +217,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     docs = stored(append_columns(read, F.col("text"), [StructField("size", LongType()), StructField("set", LongType()),
                                                        StructField("tokens", ArrayType(LongType()))], lambda: marked, ["doc_id"]), "shingles")
     token = Window.partitionBy("token")
-    shared = docs.select("set", "size", F.size("tokens").alias("most"), F.explode("tokens").alias("token")).withColumns(
+    shared = docs.select("set", F.size("tokens").alias("most"), F.explode("tokens").alias("token")).withColumns(
         {"low": F.min("set").over(token), "high": F.max("set").over(token)}).filter("low < high")
     shared = stored(shared.distinct(), "shared-shingles")
 
