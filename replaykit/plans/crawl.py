@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import absolute_url, error_text, format_run_time, listing_url
 from ..operators.html import html_elements as parse_html
 from ..operators.html import listing_rows, page_links
+from ..operators.sizing import stored_side
 from ..session import new_run_folder
 from ..sources.tables import read_table
 
@@ -164,7 +165,8 @@ def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame
     status = pages.select("url", "status")
 
     def links_of(urls: DataFrame) -> DataFrame:
-        wanted = pages.filter(F.col("status") == 200).join(urls.distinct(), "url", "left_semi")
+        # The URLs are stored and sent to every task, so that no HTML is shuffled.
+        wanted = pages.filter(F.col("status") == 200).join(stored_side(urls.distinct(), "wanted-urls"), "url", "left_semi")
         return page_link_table(wanted).checkpoint(eager=True)
 
     stats_links = links_of(rows.select("url"))
