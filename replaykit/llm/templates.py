@@ -1,10 +1,11 @@
 """Drop lines that recur across documents, even if some of their fields vary.
 
 A fixed-depth tree sorts lines by their number of words and then by their leading words;
-words with digits are variable fields from the start. The lines of a leaf are compared, most
+words with digits are variable fields from the start, unless a line has no others. The lines of a leaf are compared, most
 frequent first, with the templates found in it so far: a line that equals a template in
 enough places joins it, and the places that differ become variable. Of every template that
-several documents hold, the first document keeps its lines and the others lose them.
+several documents hold, the first document keeps its lines and the others lose them. Short
+lines recur by chance, so the fewer words a line has, the more documents must hold it.
 """
 
 from __future__ import annotations
@@ -21,37 +22,43 @@ from replaykit.llm.batches import Words, append_columns, documents, mix, text_by
 from replaykit.llm.order import stored
 
 LEADING = 3
-LEAST_WORDS = 7
+# Lines of fewer words must stand in twice as many documents for each word that they lack.
+ENOUGH_WORDS = 6
 LEAST_ALIKE = 0.8
 _FACTOR = 0x9E3779B97F4A7C15
 
 
-def masked_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Words of a slice, and their hashes with one value for all that hold a digit."""
-    words = Words(texts)
+def masked_words(words: Words, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words, with one value for all that hold a digit. Lines (their first words and
+    past their last) in which every word does have nothing else to be known by and stay as they are."""
     digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
-    return words, np.where(digits[words.ends] > digits[words.starts], np.uint64(1), words.hashes)
+    varies = digits[words.ends] > digits[words.starts]
+    fixed = np.concatenate([[0], np.cumsum(~varies)])
+    known = np.repeat(fixed[ends] > fixed[firsts], ends - firsts)
+    return np.where(varies & known, np.uint64(1), words.hashes)
 
 
 def line_codes(texts: pa.Array) -> list[pa.Array]:
-    """For each text, its lines of enough words: their numbers, leaves of the tree and hashes."""
-    words, hashes = masked_words(texts)
+    """For each text, its lines that hold words: their numbers, leaves of the tree, hashes and
+    numbers of words (at most ``ENOUGH_WORDS``)."""
+    words = Words(texts)
     _, offsets = text_bytes(texts)
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
     owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     line = breaks[words.starts] - breaks[offsets[:-1]][owner]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(line) != 0) | (np.diff(owner) != 0)])) if len(owner) else owner
     sizes = np.diff(np.append(first, len(owner)))
+    hashes = masked_words(words, first, first + sizes)
     powers = np.multiply.accumulate(np.full(int(sizes.max(initial=0)) + 1, _FACTOR, np.uint64))
     places = np.arange(len(owner)) - np.repeat(first, sizes)
     codes = mix(np.add.reduceat(hashes * powers[places], first)) if len(first) else hashes
-    kept = np.flatnonzero(sizes >= LEAST_WORDS)
-    leaves = sizes[kept].astype(np.uint64)
+    leaves = sizes.astype(np.uint64)
     for i in range(LEADING):
-        leaves = mix(leaves * np.uint64(_FACTOR) + hashes[first[kept] + i])
-    bounds = np.searchsorted(owner[first[kept]], np.arange(len(texts) + 1)).astype(np.int32)
+        leading = np.where(sizes > i, hashes[first + np.minimum(i, sizes - 1)], np.uint64(0))
+        leaves = mix(leaves * np.uint64(_FACTOR) + leading)
+    bounds = np.searchsorted(owner[first], np.arange(len(texts) + 1)).astype(np.int32)
     return [pa.ListArray.from_arrays(pa.array(bounds), pa.array(values)) for values in (
-        line[first[kept]].astype(np.int32), leaves.view(np.int64), codes[kept].view(np.int64))]
+        line[first].astype(np.int32), leaves.view(np.int64), codes.view(np.int64), np.minimum(sizes, ENOUGH_WORDS).astype(np.int32))]
 
 
 class Leaf:
@@ -81,7 +88,8 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Templates of lines that arrive leaf by leaf; only one leaf's templates are held."""
     at, leaf = None, None
     for batch in batches:
-        words, hashes = masked_words(batch.column(2))
+        words = Words(batch.column(2))
+        hashes = masked_words(words, words.bounds[:-1], words.bounds[1:])
         names = []
         for i, (key, code) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
             line = hashes[words.bounds[i]:words.bounds[i + 1]]
@@ -94,13 +102,13 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def recurring_lines(docs: DataFrame, least_documents: int = 2) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers (from 0) of its lines to drop.
 
-    Only lines of at least ``LEAST_WORDS`` words count, as shorter ones recur by chance.
-    Rows with one doc_id are one document.
+    Lines of ``ENOUGH_WORDS`` words or more recur if ``least_documents`` hold them, shorter ones
+    if twice as many do for each word that they lack. Rows with one doc_id are one document.
     """
     fields = [StructField("line", ArrayType(IntegerType())), StructField("leaf", ArrayType(LongType())),
-              StructField("code", ArrayType(LongType()))]
+              StructField("code", ArrayType(LongType())), StructField("words", ArrayType(IntegerType()))]
     lines = append_columns(docs, F.col("text"), fields, lambda: line_codes, ["doc_id"]).select(
-        "doc_id", F.explode(F.arrays_zip("line", "leaf", "code")).alias("at")).select("doc_id", "at.*")
+        "doc_id", F.explode(F.arrays_zip("line", "leaf", "code", "words")).alias("at")).select("doc_id", "at.*")
     lines = stored(lines, "lines")
     # Leaves of a single document can't recur; leaves of a single line need no comparison.
     leaves = lines.groupBy("leaf", "code").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.max("doc_id").alias("last"),
@@ -115,8 +123,9 @@ def recurring_lines(docs: DataFrame, least_documents: int = 2) -> DataFrame:
         _grow, "leaf long, code long, template long")
     templates = stored(leaves.filter("codes = 1").select("leaf", "code", F.col("code").alias("template")).unionAll(grown), "templates")
     held = lines.join(templates, ["leaf", "code"])
-    first = held.groupBy("leaf", "template").agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("n")).filter(
-        F.col("n") >= least_documents)
+    first = held.groupBy("leaf", "template").agg(
+        F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("n"), F.min("words").alias("least")).filter(
+        F.col("n") >= least_documents * F.pow(F.lit(2), ENOUGH_WORDS - F.col("least")))
     return held.join(first, ["leaf", "template"]).filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 

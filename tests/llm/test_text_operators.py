@@ -123,6 +123,19 @@ def test_recurring_lines_go_from_later_documents(spark):
     assert [rows[i]["n_dropped"] for i in range(6)] == [0, 1, 0, 0, 0, 0]
 
 
+def test_short_lines_recur_if_many_documents_hold_them(spark):
+    # Made-up lines: each is held by as many documents as its number of words asks for, or by one fewer.
+    held = {"menu": 64, "log in": 32, "all rights reserved": 16, "page 1 of 9": 8, "released under the mit license": 4,
+            "sign up for our free letter": 2, "home": 63, "log out": 31, "no rights reserved": 15, "see 1 or 9": 7, "not under the mit license": 3}
+    made = ["\n".join([f"{i}", *[line.replace("1", str(i)) for line, n in held.items() if i < n]]) for i in range(70)]
+    rows = {r["doc_id"]: r["text"] for r in templates.drop_recurring_lines(table(spark, made)).collect()}
+    gone = list(held)[:6]
+    assert rows[0] == made[0]
+    for i in range(1, 70):
+        kept = [line.replace("1", str(i)) for line, n in held.items() if i < n and line not in gone]
+        assert rows[i] == "\n".join([f"{i}", *kept])
+
+
 def test_word_scores_equal_direct_counts(spark, texts):
     df = table(spark, texts)
     rows = {r["doc_id"]: r for r in contextmix.score_texts(df, df["doc_id"] % 3 != 0).collect()}
