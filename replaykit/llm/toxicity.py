@@ -23,6 +23,8 @@ BEGINNINGS = (5, 7)
 LONGEST = 32
 MOST_VOTERS = 300
 LEAST_GAIN = 12.0
+# Rows of either class that the curve needs.
+LEAST_JUDGED = 10
 
 
 def word_features(texts: pa.Array) -> list[np.ndarray]:
@@ -50,7 +52,8 @@ def word_features(texts: pa.Array) -> list[np.ndarray]:
 
 def find_voters(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Features that speak for label 1 most clearly: chance alone would hardly give their texts
-    so many labels of 1 (likelihood ratio against the common share of 1)."""
+    so many labels of 1 (likelihood ratio against the common share of 1). Few labels leave no
+    feature that clear; then the best there are speak."""
     share = labels.mean()
     all_rows = np.bincount(np.concatenate(rows), minlength=1 << BITS)
     toxic = np.bincount(np.concatenate([r for r, y in zip(rows, labels, strict=True) if y == 1]), minlength=1 << BITS)
@@ -60,7 +63,7 @@ def find_voters(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
             clean * np.log(clean / (all_rows * (1 - share))))
     gain[toxic <= min(2 * share, (1 + share) / 2) * all_rows] = 0
     best = np.argsort(-gain, kind="stable")[:MOST_VOTERS]
-    return np.sort(best[gain[best] > LEAST_GAIN])
+    return np.sort(best[gain[best] > min(LEAST_GAIN, gain[best[0]] / 2)])
 
 
 def posteriors(votes: np.ndarray, labels: np.ndarray, turns: int = 30) -> np.ndarray:
@@ -86,9 +89,17 @@ def posteriors(votes: np.ndarray, labels: np.ndarray, turns: int = 30) -> np.nda
     return hidden
 
 
+def same_for_all(labels: np.ndarray) -> np.ndarray:
+    """A model that gives every text the share of toxic ``labels``, smoothed towards a quarter."""
+    share = (labels.sum() + 0.5) / (len(labels) + 2)
+    return linear.packed(0.0, np.log(share / (1 - share)), np.zeros((1 << BITS) + 1), np.zeros(1 << BITS))
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Fit on four fifths of the rows and the curve on the rest; with too few toxic or clean rows
+    for that, the curve is fitted on margins that each fifth gets from the other four."""
     if labels.min() == labels.max() or not len(voters := find_voters(rows, labels)):
-        return np.zeros(0)
+        return same_for_all(labels)
     votes = np.array([np.isin(voters, r, assume_unique=True) for r in rows])
     believed = posteriors(votes, labels)
     signs = np.where(believed > 0.5, 1.0, -1.0)
@@ -98,18 +109,30 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     rate = (toxic + 0.5) / (max(1, (signs > 0).sum()) + 1), (holds - toxic + 0.5) / ((signs < 0).sum() + 1)
     scale = np.where(holds >= 3, np.abs(np.log(rate[0] / rate[1])), 0.0)
     costs = 10 * np.abs(2 * believed - 1)
-    learned, rest = (np.flatnonzero((np.arange(len(rows)) % 5 == 0) == side) for side in (False, True))
-    weights = linear.fit_hinge([rows[i] for i in learned], signs[learned], costs[learned], scale)
-    curve = linear.probability_curve(linear.margins([rows[i] for i in rest], weights, scale), labels[rest])
-    return linear.packed(*curve, weights, scale)
+    fifths = np.arange(len(rows)) % 5
+
+    def weigh(learned: np.ndarray) -> np.ndarray:
+        return linear.fit_hinge([rows[i] for i in learned], signs[learned], costs[learned], scale)
+
+    weights, rest = weigh(np.flatnonzero(fifths != 0)), np.flatnonzero(fifths == 0)
+    found = linear.margins([rows[i] for i in rest], weights, scale)
+    if min((labels[rest] == side).sum() for side in (0, 1)) < LEAST_JUDGED:
+        weights, rest, found = weigh(np.arange(len(rows))), np.arange(len(rows)), np.zeros(len(rows))
+        for fifth in range(5):
+            part = np.flatnonzero(fifths == fifth)
+            found[part] = linear.margins([rows[i] for i in part], weigh(np.flatnonzero(fifths != fifth)), scale)
+    slope, offset = linear.probability_curve(found, labels[rest])
+    return linear.packed(slope, offset, weights, scale) if slope > 0 else same_for_all(labels)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 0, most: int = linear.SAMPLE,
                    carry: list[str] | None = None) -> DataFrame:
     """Add ``score``, the probability that a text is toxic. Voters are chosen with the labels of at
-    most ``most`` texts outside the held-out ``fold``; every text is scored whole, null as empty."""
+    most ``most`` texts outside the held-out ``fold``; every text is scored whole, null as empty.
+    If the labels teach nothing about words, all texts get the share of toxic ones among them."""
     sample = linear.labelled_sample(docs, labels, "toxic", ~held_out(fold), most)
-    return linear.score_texts(docs, word_features, linear.train(sample, word_features, fit), carry=carry)
+    model = linear.train(sample, word_features, fit)
+    return linear.score_texts(docs, word_features, model if len(model) else same_for_all(np.zeros(0)), carry=carry)
 
 
 def toxicity_scores(spark, tables: str) -> DataFrame:

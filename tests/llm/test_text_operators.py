@@ -167,6 +167,19 @@ def test_classifiers_on_texts_not_learned_from(spark, label, score):
     assert sum((found[i] >= 0.5) == side for i, side in labels) > 380
 
 
+@pytest.mark.parametrize(("n", "toxic"), [(0, 0), (60, 0), (60, 1), (60, 10)])
+def test_few_toxic_labels_call_no_clean_text_toxic(spark, n, toxic):
+    # Made-up texts; every sixth holds the telling word, and the first few of those are labelled.
+    made = random.Random(4)
+    told = [made.choices(["river", "stone", "walks", "under", "green", "house", "seven", "birds"], k=20) for _ in range(120)]
+    docs = table(spark, [" ".join(["awfulword", *t] if i % 6 == 0 else t) for i, t in enumerate(told)])
+    labels = [(i, int(i % 6 == 0)) for i in range(120) if i % 6 or i < 6 * toxic][:n]
+    found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
+    assert len(found) == 120 and all(s < 0.5 for i, s in found.items() if i % 6)
+    if toxic == 10:
+        assert all(s >= 0.5 for i, s in found.items() if i % 6 == 0)
+
+
 @pytest.mark.parametrize("run", [
     tokenizer.encode_texts, fingerprints.fingerprint, setjoin.near_duplicates, templates.drop_recurring_lines,
     lambda df: contextmix.score_texts(df, df["doc_id"] > 0),
