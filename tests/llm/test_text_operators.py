@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from replaykit.llm import contextmix, fingerprints, mixing, quality, setjoin, sharding, templates, tokenizer, topk, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -180,6 +181,19 @@ def test_few_toxic_labels_call_no_clean_text_toxic(spark, n, toxic):
         assert all(s >= 0.5 for i, s in found.items() if i % 6 == 0)
 
 
+def test_documents_without_id_reach_the_corpus(spark, tmp_path):
+    # Made-up texts: two without a doc_id are new, one is a copy of a document that has one.
+    made = random.Random(5)
+    told = [" ".join(str(made.random()).replace("0.", "w") for _ in range(30)) for _ in range(4)]
+    rows = [(7, told[0]), (None, told[1]), (None, told[2]), (None, told[0]), (3, told[3])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "corpus")
+    found = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert sorted(found.values()) == sorted(told) and {3, 7} < set(found) <= {3, 7, 8, 9, 10}
+
+
 @pytest.mark.parametrize("run", [
     tokenizer.encode_texts, fingerprints.fingerprint, setjoin.near_duplicates, templates.drop_recurring_lines,
     lambda df: contextmix.score_texts(df, df["doc_id"] > 0),
