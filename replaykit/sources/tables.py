@@ -36,16 +36,20 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Micro-batches take files up to this size together, so their number follows the data, not the files.
+BATCH_BYTES = 64 * 1024 ** 3
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read one input table as a file stream: new files are picked up as they land.
 
     A table stored as a folder streams that folder; a table stored as one file
     streams the tables folder filtered to that file name. The schema is taken
-    from the table once, never inferred per file.
+    from the table once, never inferred per file. A micro-batch takes whole files.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
