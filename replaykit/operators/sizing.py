@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 def planned_size(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
