@@ -2,22 +2,18 @@
 
 Documents arrive as a stream of files, micro-batch by micro-batch. Each has a mask of the
 filters that it fails by itself. The last filter needs more: it drops a document whose text a
-smaller doc_id holds as well, and that one may arrive later. So the state of the stream keeps
-for every text the smallest doc_id so far. When a smaller one arrives, the document that was
-counted as the first is taken back from the counters and counted again as a repeat. The
-counters, one for each part of the table and mask, then give every order of the filters.
+smaller doc_id holds as well, and that one may arrive later. So a state keyed by text keeps the
+smallest doc_id so far. When a smaller one arrives, the document that was counted as the first
+is taken back from the counters and counted again as a repeat. The counters, one for each part
+of the table and mask, then give every order of the filters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from replaykit.llm.batches import WORD, documents
 from replaykit.operators.sizing import planned_size
@@ -26,9 +22,10 @@ from replaykit.sources.tables import stream_table
 
 FILTERS = "ABCDE"
 REPEATED = 1 << FILTERS.index("E")
+COUNTER = ["part", "mask", "good", "toxic"]
 CHANGES = "part string, mask int, good boolean, toxic boolean, n long"
-# Groups of equal rows that a task holds before it passes them on.
-MOST_GROUPS = 100_000
+# The smallest doc_id that has a text, and the documents of that id (several only if ids repeat).
+STATE = f"text binary, first long, holders array<struct<{CHANGES}>>"
 
 
 def own_failures(text: Column) -> Column:
@@ -53,66 +50,19 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "text", "doc_id", "part", "mask", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"))
 
 
-def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine a task's rows before they are dealt out by text, so that no text has many.
+def first_holders(rows: DataFrame) -> DataFrame:
+    """``STATE`` of the texts in one micro-batch. Rows are combined by document, then by text, before
+    each shuffle, so copies of one text don't meet in one task."""
+    held = rows.filter("doc_id is not null").groupBy("text", "doc_id", *COUNTER).agg(F.count("*").alias("n"))
+    by_id = held.groupBy("text", "doc_id").agg(F.collect_list(F.struct(*COUNTER, "n")).alias("holders"))
+    return by_id.groupBy("text").agg(F.min("doc_id").alias("first"), F.min_by("holders", "doc_id").alias("holders"))
 
-    Only documents that may be the first with their text keep it. Others repeat it for sure, and
-    those without a doc_id have no place in the order, so both are counted without a text.
-    """
-    def grouped(rows: pd.DataFrame) -> pd.DataFrame:
-        least = rows.groupby("text", dropna=False)["doc_id"].transform("min")
-        open_rows = rows["text"].notna()
-        unnamed, later = open_rows & rows["doc_id"].isna(), open_rows & (rows["doc_id"] > least)
-        rows.loc[later, "mask"] |= REPEATED
-        rows.loc[unnamed | later, ["text", "doc_id"]] = [None, pd.NA]
-        return rows.groupby(["text", "doc_id", "part", "mask", "good", "toxic"], dropna=False, as_index=False, sort=False)["n"].sum()
-
-    held: list[pd.DataFrame] = []
-    size = 0
-    for batch in batches:
-        rows = batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
-        held.append(rows.assign(n=1))
-        size += len(rows)
-        if size > 2 * MOST_GROUPS:
-            held = [grouped(pd.concat(held, ignore_index=True))]
-            size = len(held[0])
-            if size > MOST_GROUPS:
-                yield pa.RecordBatch.from_pandas(held.pop(), SENT, preserve_index=False)
-                size = 0
-    if held:
-        yield pa.RecordBatch.from_pandas(grouped(pd.concat(held, ignore_index=True)), SENT, preserve_index=False)
-
-
-SENT = pa.schema([("text", pa.binary()), ("doc_id", pa.int64()), ("part", pa.string()), ("mask", pa.int32()),
-                  ("good", pa.bool_()), ("toxic", pa.bool_()), ("n", pa.int64())])
-
-
-def recount(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters that the new documents of one text make.
-
-    The state is the smallest doc_id and the documents that have it (several only if ids repeat).
-    """
-    changes = []
-    if key[0] is None:
-        for rows in groups:
-            changes += rows[["part", "mask", "good", "toxic", "n"]].itertuples(index=False, name=None)
-    else:
-        first, holders = state.get if state.exists else (None, [])
-        before = first
-        for rows in groups:
-            for doc_id, part, mask, good, toxic, n in rows[["doc_id", "part", "mask", "good", "toxic", "n"]].itertuples(index=False, name=None):
-                here = (part, int(mask), bool(good), bool(toxic))
-                if first is None or doc_id < first:
-                    for held in holders:
-                        changes += [(*held[:4], -held[4]), (held[0], held[1] | REPEATED, *held[2:])]
-                    first, holders = int(doc_id), []
-                if doc_id == first:
-                    holders = [*holders, (*here, int(n))]
-                    changes.append((*here, n))
-                else:
-                    changes.append((part, here[1] | REPEATED, *here[2:], n))
-        state.update((first, holders))
-    yield pd.DataFrame(changes, columns=["part", "mask", "good", "toxic", "n"])
+
+def corrections(holders: Column, sign: Column) -> Column:
+    """Count documents as the first with their text instead of as repeats, or take that back (-1)."""
+    as_first = F.transform(holders, lambda h: h.withField("n", h["n"] * sign))
+    as_repeat = F.transform(holders, lambda h: h.withField("n", -h["n"] * sign).withField("mask", h["mask"].bitwiseOR(REPEATED)))
+    return F.concat(as_first, as_repeat)
 
 
 def count_failures(docs: DataFrame, labels: DataFrame, location: str) -> DataFrame:
@@ -123,20 +73,33 @@ def count_failures(docs: DataFrame, labels: DataFrame, location: str) -> DataFra
     language is the part of an empty name, and rows without a doc_id neither repeat a text nor
     make others repeat it.
     """
-    spark, changes = docs.sparkSession, f"{location}/changes"
+    spark = docs.sparkSession
+    changes, state = f"{location}/changes", f"{location}/state"
     spark.createDataFrame([], CHANGES).write.mode("overwrite").parquet(f"{changes}/batch=-1")
+    spark.createDataFrame([], STATE).write.mode("overwrite").parquet(f"{state}/batch=-1")
 
     def keep(batch: DataFrame, number: int) -> None:
-        # A batch that runs again replaces what it wrote.
-        batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{changes}/batch={number}")
-
-    sent = judged(docs, labels).mapInArrow(combine, f"text binary, doc_id long, {CHANGES}")
-    counted = sent.groupBy("text").applyInPandasWithState(
-        recount, CHANGES, f"first long, holders array<struct<{CHANGES}>>",
-        "update", GroupStateTimeout.NoTimeout)
-    counted.writeStream.foreachBatch(keep).outputMode("update").option(
-        "checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(CHANGES).parquet(changes).groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n")).filter("n <> 0")
+        # Every table is written to a folder of this batch: one that runs again replaces what it wrote.
+        judged(batch, labels).write.mode("overwrite").parquet(f"{location}/rows/batch={number}")
+        rows = spark.read.parquet(f"{location}/rows/batch={number}")
+        before = spark.read.schema(f"{STATE}, batch long").parquet(state).filter(F.col("batch") < number)
+        before = before.groupBy("text").agg(F.max_by(F.struct("first", "holders"), "batch").alias("old"))
+        met = first_holders(rows).join(before, "text", "left").filter("old is null or first <= old.first")
+        tied = F.col("first") == F.col("old.first")
+        met.select("text", "first", F.when(tied, F.concat("holders", "old.holders")).otherwise(F.col("holders")).alias("holders"),
+                   F.col("holders").alias("added"), F.when(~tied, F.col("old.holders")).alias("replaced")).write.mode(
+            "overwrite").parquet(f"{state}/batch={number}")
+        moved = spark.read.parquet(f"{state}/batch={number}")
+        fixed = moved.select(F.explode(corrections(F.col("added"), F.lit(1))).alias("c")).unionAll(
+            moved.select(F.explode(corrections(F.col("replaced"), F.lit(-1))).alias("c"))).select("c.*")
+        # All that have a doc_id count as repeats first.
+        repeated = F.when(F.col("doc_id").isNotNull(), F.col("mask").bitwiseOR(REPEATED)).otherwise(F.col("mask"))
+        counted = rows.withColumn("mask", repeated).groupBy(*COUNTER).agg(F.count("*").alias("n"))
+        counted.unionByName(fixed).groupBy(*COUNTER).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{changes}/batch={number}")
+
+    docs.writeStream.foreachBatch(keep).option("checkpointLocation", f"{location}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+    return spark.read.schema(CHANGES).parquet(changes).groupBy(*COUNTER).agg(F.sum("n").alias("n")).filter("n <> 0")
 
 
 def filter_steps(spark: SparkSession) -> DataFrame:
