@@ -95,7 +95,9 @@ def conform(rows: DataFrame, table: TableSpec, keep: tuple[str, ...] = ROW_ID) -
     if unknown:
         raise ValueError(f"{table.target}: columns not in the declared schema: {unknown}")
     present = set(rows.columns)
-    cols = [(F.col(n) if n in present else F.lit(None)).cast(t).alias(n) for n, t in declared.items()]
+    # Rows whose numbers don't fit are refused, but Spark may cast them before it drops them.
+    cols = [(F.col(n).try_cast(t) if isinstance(t, T.IntegerType) and n in present else (F.col(n) if n in present else F.lit(None)).cast(t)).alias(n)
+            for n, t in declared.items()]
     return rows.select(*cols, *[F.col(c) for c in keep if c not in declared])
 
 

@@ -7,7 +7,6 @@ returns what it reads back, so the result is what a later reader would see.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from ..operators.load import (
     load_table,
     plan_load,
     read_target,
+    replay_item,
 )
 from ..schemas import MAX_TEXT, TABLES, spec
 from ..session import new_run_folder
@@ -211,25 +211,24 @@ def load_player_frames_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_into_fresh_target(spark, tables_dir, "player_frames", keys="wide")
 
 
-def ingest_replays(spark: SparkSession, replays: DataFrame, location: str) -> DataFrame:
-    """Load decoded replay documents (see ``sources.replays.read_replays``) into the
-    eight targets: split each document into its tables, then load every table
-    with first-wins keys. Returns rows inserted per table."""
-    from ..sources.replays import split_tables
-
-    create_tables(spark, location)
-    # Parse every document once: the eight tables below all read the parsed
-    # documents, so they are materialised in the shared folder first.
-    parsed = replays.filter(F.col("error").isNull()).checkpoint(eager=True)
-    parts = split_tables(parsed)
+def ingest_replays(spark: SparkSession, replays: DataFrame, location: str, days: DataFrame | None = None) -> DataFrame:
+    """Load decoded replay documents (see ``sources.replays.read_replays``) into the eight targets.
 
-    def load_one(table: str) -> tuple[str, int]:
-        before = read_target(spark, location, table).count()
-        load_table(spark, parts[table], location, table, rejects_path=f"{location}/_rejects/table={table}")
-        return table, read_target(spark, location, table).count() - before
+    Replays that did not decode, and archives that could not be read, are recorded as rejects.
+    Returns rows inserted per day and table, for ``days`` or else the days of the documents.
+    """
+    from ..sources.replays import split_tables
 
-    counts = for_each_table(load_one)
-    return spark.createDataFrame(counts, "table_name STRING, n_inserted BIGINT")
+    # Every document is decoded once and stored by column: each table then reads its own array only.
+    path = f"{location}/_documents"
+    replays.write.mode("overwrite").parquet(path)
+    documents = spark.read.schema(replays.schema).parquet(path)
+    archive = F.col("member").isNull()
+    documents.filter("error is not null").select(
+        "ds", F.when(archive, F.lit("extract_archives")).otherwise(F.lit("load_tables")).alias("stage"),
+        F.when(archive, F.col("path")).otherwise(replay_item("path", "member")).alias("item"),
+        F.col("error").alias("reason")).write.mode("append").parquet(f"{location}/_rejects/table=replays")
+    return load_days(spark, split_tables(documents), location, documents.select("ds") if days is None else days)
 
 
 def load_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,21 +310,26 @@ def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_days(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """The whole daily load for every day in one batch.
+    """The whole daily load for every day in one batch. Returns rows inserted per day and table (0 when none)."""
+    parts = {t: read_events(spark, tables_dir, t) for t in TABLES}
+    return load_days(spark, parts, location or new_run_folder(spark, "ingest"), union_all([p.select("ds") for p in parts.values()]))
+
+
+def load_days(spark: SparkSession, parts: dict[str, DataFrame], location: str, days: DataFrame) -> DataFrame:
+    """Load the parsed rows of all eight tables for ``days`` (``ds``).
 
     Creates the nine targets if absent, appends the eight parsed tables with
     first-wins keys checked against all stored history, records rejected replays,
     and writes one completion row per day last. Returns rows inserted per day and
     table (0 when none).
     """
-    location = location or new_run_folder(spark, "ingest")
     create_tables(spark, location)
 
     def load_one(table: str) -> DataFrame:
         # Counts before the append are materialised first; the new rows per day
         # are the difference after it. Only the batch's own days (a short list) can
         # change, so no other partition is read.
-        rows = read_events(spark, tables_dir, table)
+        rows = parts[table]
         touched = F.col("ds").isin([r["ds"] for r in rows.select("ds").distinct().collect() if r["ds"] is not None])
         before = _counts_by_day(read_target(spark, location, table).filter(touched), table).checkpoint(eager=True)
         plan = plan_load(rows, table)
@@ -336,9 +340,7 @@ def ingest_days(spark: SparkSession, tables_dir: str, location: str | None = Non
                 .select("ds", "table_name", (F.col("n") - F.coalesce("n0", F.lit(0))).alias("n")))
 
     inserted = for_each_table(load_one)
-    days = reduce(lambda a, b: a.union(b),
-                  [read_events(spark, tables_dir, t).select("ds").distinct() for t in TABLES]).distinct()
-    grid = days.select("ds", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("table_name"))
+    grid = days.select("ds").distinct().select("ds", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("table_name"))
     report = (grid.join(union_all(inserted), ["ds", "table_name"], "left")
               .select("ds", "table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_inserted")))
     result_path = f"{location}/_report"

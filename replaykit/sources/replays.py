@@ -6,12 +6,16 @@ them (``bombEvents``, ``damages``, ``flashes``, ``grenades``, ``kills``,
 columns without ``ds`` and ``matchID`` (flashes also carry the parser's own
 ``matchId``). JSON is decoded on the JVM with ``from_json`` and an explicit
 schema; binary replays need a caller-supplied decoder that returns that JSON.
+
+Whole numbers are read as DOUBLE, which holds every 32-bit number exactly: one beyond 32 bits
+then reaches the check of the table that it belongs to, instead of spoiling the document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,14 +23,13 @@ from pyspark.sql import types as T
 from ..schemas import TABLES
 
 BINARY_REPLAY_MAGIC = b"HL2DEMO"
-CORRUPT = "_corrupt_record"
+END = "_end"
 
 
 def element_schema(table: str) -> T.StructType:
     spec = TABLES[table]
-    fields = [f for f in spec.schema.fields if f.name not in ("ds", "matchID")]
-    if table == "damages":
-        fields = [T.StructField(f.name, T.DoubleType()) if f.name == "zoomLevel" else f for f in fields]
+    fields = [T.StructField(f.name, T.DoubleType()) if isinstance(f.dataType, T.IntegerType) else f
+              for f in spec.schema.fields if f.name not in ("ds", "matchID")]
     if table == "flashes":
         fields = fields + [T.StructField("matchId", T.StringType())]
     return T.StructType(fields)
@@ -38,57 +41,50 @@ def replay_schema() -> T.StructType:
 
 
 def decode_binary(members: DataFrame, decoder: Callable[[bytes], str]) -> DataFrame:
-    """Turn binary replays into JSON text with a caller-supplied decoder, per
-    member in ``mapInPandas``; failures become an error text."""
-    schema = "ds STRING, path STRING, member STRING, json STRING, error STRING"
-
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
+    """Replace binary replays by their JSON text with a caller-supplied decoder, member by
+    member; failures become an error text."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, errors = [], []
-            for content in batch["content"]:
-                try:
-                    texts.append(decoder(content))
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"ds": batch["ds"], "path": batch["path"], "member": batch["member"],
-                                "json": texts, "error": errors})
+            for i in range(len(batch)):
+                ds, path, member, content, error = (c[i].as_py() for c in batch.columns)
+                if content is not None and content.startswith(BINARY_REPLAY_MAGIC):
+                    try:
+                        content = decoder(content).encode()
+                    except Exception as exc:
+                        content, error = None, f"{type(exc).__name__}: {exc}"
+                yield pa.RecordBatch.from_pylist([dict(zip(batch.schema.names, (ds, path, member, content, error), strict=True))], batch.schema)
 
-    return members.select("ds", "path", "member", "content").mapInPandas(run, schema)
+    return members.mapInArrow(run, members.schema)
 
 
 def read_replays(members: DataFrame, decoder: Callable[[bytes], str] | None = None) -> DataFrame:
     """One typed document per replay member: ``ds, path, member, replay, error``.
 
-    JSON members are parsed with ``from_json``; binary members go through
-    ``decoder`` when one is given and are reported otherwise. A member that does
-    not parse gets a NULL ``replay`` and an error, and adds no rows to any table.
+    A member must be one whole JSON object. Binary members go through ``decoder`` when one is
+    given. A member that is cut off, has text after the object or is still binary gets a NULL
+    ``replay`` and an error, and adds no rows to any table; rows that have an ``error`` already
+    (unreadable archives) keep it. Absent fields, and values of another type than their column's, are NULL.
     """
-    head = F.substring(F.col("content"), 1, 7)
-    is_binary = head == F.lit(BINARY_REPLAY_MAGIC)
-    base = members.select("ds", "path", "member", "content")
+    error = F.col("error") if "error" in members.columns else F.lit(None).cast("string")
+    base = members.select("ds", "path", "member", "content", error.alias("error"))
     if decoder is not None:
-        binary = decode_binary(base.filter(is_binary), decoder)
-    else:
-        binary = base.filter(is_binary).select(
-            "ds", "path", "member", F.lit(None).cast("string").alias("json"),
-            F.lit("binary replay and no replay decoder supplied").alias("error"))
-    text = base.filter(~is_binary).select("ds", "path", "member", F.col("content").cast("string").alias("json"),
-                                          F.lit(None).cast("string").alias("error"))
-    docs = binary.unionByName(text)
-    schema = T.StructType(replay_schema().fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json("json", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = docs.withColumn("_parsed", parsed)
-    failed = (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull()
-              | ~F.ltrim(F.col("json")).startswith("{"))
-    keys = [f.name for f in replay_schema().fields]
-    out = out.withColumn("replay", F.when(~failed, F.struct(*[F.col(f"_parsed.{k}").alias(k) for k in keys])))
-    return out.select("ds", "path", "member", "replay",
-                      F.when(F.col("error").isNotNull(), F.col("error"))
-                      .when(failed, F.lit("replay did not parse as a replay document")).alias("error"))
+        base = decode_binary(base, decoder)
+    binary = F.substring("content", 1, len(BINARY_REPLAY_MAGIC)) == F.lit(BINARY_REPLAY_MAGIC)
+    text = F.when(~binary, F.col("content").cast("string"))
+    # The parser stops at the end of the first value. As the first of two in an array, with a mark
+    # that no other text has as the second, the object must be all there is.
+    mark = F.xxhash64("content")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), mark.cast("string"), F.lit("}]"))
+    schema = T.ArrayType(T.StructType([*replay_schema().fields, T.StructField(END, T.LongType())]))
+    out = base.withColumn("_mark", mark).withColumn("_binary", binary).withColumn(
+        "_parsed", F.from_json(framed, schema, {"allowSingleQuotes": "false"}))
+    found, end = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))
+    whole = F.coalesce((F.size("_parsed") == 2) & found.isNotNull() & (end[END] == F.col("_mark")), F.lit(False))
+    replay = F.when(whole, F.struct(*[found[f.name].alias(f.name) for f in replay_schema().fields]))
+    return out.select("ds", "path", "member", replay.alias("replay"), F.coalesce(
+        "error", F.when(F.col("_binary"), F.lit("binary replay and no replay decoder supplied")),
+        F.when(~whole, F.lit("not one whole JSON object"))).alias("error"))
 
 
 def split_tables(replays: DataFrame) -> dict[str, DataFrame]:

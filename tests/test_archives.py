@@ -81,6 +81,91 @@ def test_corrupt_archive_gives_one_error_row(spark):
     assert [(r["member"], r["match_id"]) for r in picked] == [("a.dem", "70")]
 
 
+def zipped(members: dict) -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, content in members.items():
+            z.writestr(name, content)
+    return packed.getvalue()
+
+
+def test_members_larger_than_a_batch_are_passed_on_one_by_one(spark):
+    # Made-up members: several fill a batch, two are larger than one.
+    sizes = {"a.dem": 3, "b.dem": src.BATCH_BYTES + 1, "c.txt": 2 * src.BATCH_BYTES, "d.dem": 0, **{f"{i}.dem": 2_000_000 for i in range(9)}}
+    archives_ = spark.createDataFrame([("2024-01-01", f"/tmp/2024-01-01/{k}.rar", zipped({n: b"x" * s for n, s in sizes.items()})) for k in range(2)],
+                                      "ds STRING, path STRING, content BINARY")
+    rows = src.expand(archives_, wanted=src.is_replay).selectExpr("path", "member", "length(content) AS n").collect()
+    assert sorted((r["member"], r["n"]) for r in rows) == sorted((n, s) for n, s in sizes.items() if n.endswith(".dem") for _ in range(2))
+    listed = src.list_members(archives_).collect()
+    assert sorted((r["member"], r["length"]) for r in listed) == sorted((n, s) for n, s in sizes.items() for _ in range(2))
+
+
+def test_landed_archives_load_what_can_be_read(spark):
+    # Replays made up for the test: some are cut off, go on after their object or break a rule of one table.
+    from replaykit.operators.load import read_target
+    from replaykit.schemas import KILLS_REQUIRED
+    from replaykit.session import new_run_folder
+
+    def kill(tick, **more):
+        return {**dict.fromkeys(KILLS_REQUIRED, False), "tick": tick, "mapName": "de_mill", **more}
+
+    whole = {"kills": [kill(1), kill(1), kill(2), kill(None), kill(None)], "rounds": [{"startTick": 7, "mapName": "de_mill"}]}
+    wide = {"kills": [kill(50), kill(5_000_000_000)], "rounds": [{"startTick": 70}], "more": [1]}
+    text = json.dumps(whole)
+    first = zipped({"a.dem": text, "b.dem": json.dumps(wide), "c.dem": text + " trailing", "d.dem": text + text, "e.dem": text[:-9],
+                    "f.dem": f"[{text}]", "g.dem": "null", "h.dem": b"HL2DEMO\x00", "i.dem": "{}],[{}", "sub/a.dem": text, "J.DEM": text,
+                    "k.dem": json.dumps({"kills": [kill(9, isTrade=None)], "rounds": None, "flashes": [{"tick": 3, "mapName": "é" * 255}]}),
+                    "l.dem": " {} \n", "m.dem": json.dumps({"rounds": [{"startTick": "7"}, {"startTick": 8, "tTeam": "x" * 256}]})})
+    landed = [("2024-01-01", "/tmp/2024-01-01/5.rar", first), ("2024-01-02", "/tmp/2024-01-02/5.rar", zipped({"a.dem": text})),
+              ("2024-01-03", "/tmp/2024-01-03/6.rar", first[:500]), ("2024-01-03", "/tmp/2024-01-03/7.rar", None)]
+    location = new_run_folder(spark, "landed-test")
+    rows = archives.load_archives(spark, spark.createDataFrame(landed, "ds STRING, path STRING, content BINARY"), location).collect()
+    got = {(r["ds"], r["table_name"]): r["n_inserted"] for r in rows}
+    assert len(rows) == len(got) == 3 * len(TABLES)
+    # Same-tick kills collapse, those without a tick all stay, also when the match lands again.
+    assert {k: n for k, n in got.items() if n} == {
+        ("2024-01-01", "kills"): 4, ("2024-01-01", "rounds"): 2, ("2024-01-01", "flashes"): 1, ("2024-01-02", "kills"): 2}
+    assert {r["startTick"] for r in read_target(spark, location, "rounds").collect()} == {7, 70}
+    rejects = spark.read.parquet(f"{location}/_rejects/table=replays").collect()
+    assert sorted(r["item"].rsplit("/", 1)[-1] for r in rejects) == ["6.rar", "7.rar", *(f"{c}.dem" for c in "cdefghi")]
+    refused = spark.read.parquet(f"{location}/_rejects/table=kills").collect()
+    assert sorted((r["item"][-5:], r["reason"]) for r in refused) == [("b.dem", "out_of_range tick"), ("k.dem", "null isTrade")]
+    assert spark.read.parquet(f"{location}/_completed").count() == 3
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_ingest_documents_equals_python(spark, folder):
+    d = tables_dir(folder)
+    landed = read_table(spark, d, "replay_archives").collect()
+    parsed: dict = {t: [] for t in TABLES}
+    for row in landed:
+        try:
+            with zipfile.ZipFile(io.BytesIO(row["content"])) as z:
+                members = {n: z.read(n) for n in z.namelist() if n.endswith(".dem") and "/" not in n}
+        except zipfile.BadZipFile:
+            continue
+        for name, content in members.items():
+            try:
+                document = json.loads(content)
+            except ValueError:
+                continue
+            for t, spec in TABLES.items():
+                parsed[t] += [(row["path"], name, i, row["ds"], r) for i, r in enumerate(document.get(spec.document_key) or [])]
+    want = {(row["ds"], t): 0 for row in landed for t in TABLES}
+    for t, spec in TABLES.items():
+        types = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
+        refused = {r[:2] for r in parsed[t] if any(r[4].get(c) is None for c in spec.required) or any(
+            (types.get(c) == "int" and v is not None and not -2**31 <= v < 2**31) or (types.get(c) == "string" and len(v or "") > 255)
+            for c, v in r[4].items())}
+        seen = set()
+        for path, name, _, ds, r in sorted(parsed[t], key=lambda r: r[:3]):
+            key = tuple(path.rsplit("/", 1)[-1].replace(".rar", "") if c == "matchID" else r.get(c) for c in spec.key)
+            if (path, name) not in refused and key not in seen:
+                want[ds, t] += 1
+                seen |= {key} if None not in key else set()
+    assert {(r["ds"], r["table_name"]): r["n_inserted"] for r in archives.ingest_documents(spark, d).collect()} == want
+
+
 def test_match_id_removes_every_rar(spark):
     from replaykit.functions.columns import match_id_from_path
 
@@ -202,8 +287,9 @@ def test_ingest_replays_equals_table_load(spark):
         body = {k: [v[i] for i in sorted(v)] for k, v in doc["arrays"].items()}
         members.append((doc["ds"], archive, demo, json.dumps(body).encode()))
     replays = read_replays(spark.createDataFrame(members, "ds STRING, path STRING, member STRING, content BINARY"))
-    got = {r["table_name"]: r["n_inserted"] for r in
-           ingest_replays(spark, replays, new_run_folder(spark, "replays-test")).collect()}
+    got = dict.fromkeys(TABLES, 0)
+    for r in ingest_replays(spark, replays, new_run_folder(spark, "replays-test")).collect():
+        got[r["table_name"]] += r["n_inserted"]
     for t in TABLES:
         subset = tables[t].join(spark.createDataFrame(games, "archive STRING, demo STRING"), ["archive", "demo"])
         dense = subset.dropDuplicates(["archive", "demo", "pos"])
