@@ -7,7 +7,7 @@ Words are maximal runs of bytes other than space and the control characters 9 to
 
 from __future__ import annotations
 
-import sys
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -99,21 +99,13 @@ class Words:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def once_per_worker(key: tuple, make: Callable[[], object]) -> object:
-    """A value that all tasks of one Python worker share, such as a cache that pays off over many tasks."""
-    shared = sys.__dict__.setdefault("_replaykit_shared", {})
-    if key not in shared:
-        shared[key] = make()
-    return shared[key]
-
-
 def append_columns(df: DataFrame, source: Column, fields: list[StructField],
                    compute: Callable[[], Callable[[pa.Array], list[pa.Array]]],
                    carry: list[str] | None = None) -> DataFrame:
     """``df`` with columns computed from ``source`` in Arrow batches.
 
     ``compute`` is called once per task and returns the function that is applied to
-    slices of the column. ``carry`` names the columns to keep (all by default); a
+    slices of the column; what that function holds is freed when the task ends. ``carry`` names the columns to keep (all by default); a
     kept column with the name of a new one is replaced by it.
     """
     new = {f.name.lower() for f in fields}
@@ -128,6 +120,9 @@ def append_columns(df: DataFrame, source: Column, fields: list[StructField],
             for start, part in slices(texts):
                 rest = [batch.column(i).slice(start, len(part)) for i in range(batch.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays(rest + work(part), names=kept + [f.name for f in fields])
+        # Spark goes on using this process for other tasks.
+        del work
+        gc.collect()
 
     return given.mapInArrow(run, schema)
 

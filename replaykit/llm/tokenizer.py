@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from replaykit.llm.batches import append_columns, documents, once_per_worker
+from replaykit.llm.batches import append_columns, documents
 
 # How texts are cut before merges apply; no token crosses a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -220,9 +220,8 @@ def encode_texts(df: DataFrame, ranks_path: str | None = None, text: str = "text
         import regex
 
         find = regex.compile(SPLIT).findall
-        pieces = once_per_worker(("pieces", content), lambda: Pieces(Transducer(read_ranks(content))))
+        pieces = Pieces(Transducer(read_ranks(content)))
         # States are many small tuples without cycles, which the collector would search again and again.
-        gc.freeze()
         gc.set_threshold(100_000, 50, 1_000)
 
         def work(texts: pa.Array) -> list[pa.Array]:

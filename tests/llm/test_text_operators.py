@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,28 @@ def test_tokens_equal_those_of_the_library(spark, texts):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_encoding_leaves_no_memory_with_the_workers(spark):
+    # Made-up words, nearly all different, so that every task's caches fill up.
+    made = random.Random(6)
+    docs = table(spark, [" ".join("".join(made.choices("abcdenorst", k=9)) for _ in range(20_000)) for _ in range(8)]).repartition(8).cache()
+
+    def megabytes(batches):
+        import pandas as pd
+
+        time.sleep(0.5)
+        for _ in batches:
+            with open("/proc/self/statm") as file:
+                yield pd.DataFrame({"mb": [int(file.read().split()[1]) * 4096 / 1e6]})
+
+    def largest():
+        return max(r[0] for r in spark.range(0, 8, 1, 8).mapInPandas(megabytes, "mb double").collect())
+
+    tokenizer.encode_texts(docs.limit(8).withColumn("text", docs["lang"])).collect()
+    before = largest()
+    tokenizer.encode_texts(docs).write.format("noop").mode("overwrite").save()
+    assert largest() < before + 40
+
+
 def test_top_k_equals_brute_force(spark):
     made = random.Random(2)
     vectors = {i: [made.choice([0.0, 0.5, -0.25, 1.0]) for _ in range(4)] for i in range(60)}
