@@ -47,9 +47,11 @@ def ngrams(texts: pa.Array) -> list[np.ndarray]:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Scale by log-count ratios, fit on four fifths of the rows and the curve on the rest."""
-    if len(set(labels.tolist())) < 2:
-        return np.zeros(0)
+    """Scale by log-count ratios, fit on four fifths of the rows and the curve on the rest. If all
+    labels are alike, they say nothing about n-grams, and every text gets their smoothed share."""
+    if labels.min() == labels.max():
+        share = (labels.sum() + 0.5) / (len(labels) + 1)
+        return linear.packed(0.0, np.log(share / (1 - share)), np.zeros((1 << BITS) + 1), np.zeros(1 << BITS))
     counts = [np.bincount(np.concatenate([r for r, y in zip(rows, labels, strict=True) if y == side]), minlength=1 << BITS) + 1.0
               for side in (0, 1)]
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
@@ -99,48 +99,55 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(names, pa.int64())], names=["leaf", "code", "template"])
 
 
+def document() -> Column:
+    """What tells documents apart, and their order: the doc_id, and the text if several rows have that doc_id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def recurring_lines(docs: DataFrame, least_documents: int = 2) -> DataFrame:
-    """``doc_id`` and ``lines``, the numbers (from 0) of its lines to drop.
+    """``doc`` (see ``document``) and ``lines``, the numbers (from 0) of its lines to drop.
 
     Lines of ``ENOUGH_WORDS`` words or more recur if ``least_documents`` hold them, shorter ones
-    if twice as many do for each word that they lack. Rows with one doc_id are one document.
+    if twice as many do for each word that they lack.
     """
     fields = [StructField("line", ArrayType(IntegerType())), StructField("leaf", ArrayType(LongType())),
               StructField("code", ArrayType(LongType())), StructField("words", ArrayType(IntegerType()))]
-    lines = append_columns(docs, F.col("text"), fields, lambda: line_codes, ["doc_id"]).select(
-        "doc_id", F.explode(F.arrays_zip("line", "leaf", "code", "words")).alias("at")).select("doc_id", "at.*")
+    rows = docs.filter("doc_id is not null").select(document().alias("doc"), "text")
+    lines = append_columns(rows, F.col("text"), fields, lambda: line_codes, ["doc"]).select(
+        "doc", F.explode(F.arrays_zip("line", "leaf", "code", "words")).alias("at")).select("doc", "at.*")
     lines = stored(lines, "lines")
     # Leaves of a single document can't recur; leaves of a single line need no comparison.
-    leaves = lines.groupBy("leaf", "code").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.max("doc_id").alias("last"),
+    leaves = lines.groupBy("leaf", "code").agg(F.min(F.struct("doc", "line")).alias("at"), F.max("doc").alias("last"),
                                                F.count("*").alias("n"))
     leaf = Window.partitionBy("leaf")
-    leaves = stored(leaves.withColumns({"first_doc": F.min("at.doc_id").over(leaf), "last_doc": F.max("last").over(leaf),
+    leaves = stored(leaves.withColumns({"first_doc": F.min("at.doc").over(leaf), "last_doc": F.max("last").over(leaf),
                                         "codes": F.count("*").over(leaf)}).filter("first_doc < last_doc"), "shared-lines")
-    unlike = leaves.filter("codes > 1").select("leaf", "code", "n", F.col("at.doc_id").alias("doc_id"), F.col("at.line").alias("line"))
+    unlike = leaves.filter("codes > 1").select("leaf", "code", "n", F.col("at.doc").alias("doc"), F.col("at.line").alias("line"))
     text = F.element_at(F.split("text", "\n"), F.col("line") + 1)
-    samples = docs.select("doc_id", "text").join(unlike, "doc_id").select("leaf", "code", text.alias("text"), "n").dropDuplicates(["leaf", "code"])
+    samples = rows.join(unlike, "doc").select("leaf", "code", text.alias("text"), "n").dropDuplicates(["leaf", "code"])
     grown = samples.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), "code").select("leaf", "code", "text").mapInArrow(
         _grow, "leaf long, code long, template long")
     templates = stored(leaves.filter("codes = 1").select("leaf", "code", F.col("code").alias("template")).unionAll(grown), "templates")
     held = lines.join(templates, ["leaf", "code"])
     first = held.groupBy("leaf", "template").agg(
-        F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("n"), F.min("words").alias("least")).filter(
+        F.min("doc").alias("first"), F.count_distinct("doc").alias("n"), F.min("words").alias("least")).filter(
         F.col("n") >= least_documents * F.pow(F.lit(2), ENOUGH_WORDS - F.col("least")))
-    return held.join(first, ["leaf", "template"]).filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    return held.join(first, ["leaf", "template"]).filter("doc > first").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) without recurring lines.
 
     Adds ``n_lines`` and ``n_dropped``. A null text stays null and has no lines; a document
-    that loses all lines has an empty text.
+    that loses all lines has an empty text. Rows that repeat a doc_id with the same text are one
+    document, with another text they are another; rows without a doc_id keep all lines.
     """
     lines = F.split("text", "\n")
-    dropped = recurring_lines(docs).select(F.col("doc_id").alias("__id"), F.col("lines").alias("__lines"))
+    dropped = recurring_lines(docs).select(F.col("doc").alias("__doc"), F.col("lines").alias("__lines"))
     kept = F.filter(lines, lambda _, i: ~F.array_contains("__lines", i))
-    return docs.drop("n_lines", "n_dropped").join(dropped, F.col("doc_id") == F.col("__id"), "left").withColumns({
+    return docs.drop("n_lines", "n_dropped").join(dropped, document() == F.col("__doc"), "left").withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_dropped": F.coalesce(F.size("__lines"), F.lit(0)),
-        "text": F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}).drop("__id", "__lines")
+        "text": F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}).drop("__doc", "__lines")
 
 
 def deduplicated_lines(spark, tables: str) -> DataFrame:

@@ -109,6 +109,29 @@ def test_mix_meets_its_targets(spark):
     assert all(r["taken"] <= 3 * r["size"] and all(0 <= p["position"] <= 1 for p in r["places"]) for r in mixed)
 
 
+@pytest.mark.parametrize("blank", ["b", "all"])
+def test_sources_without_words_take_no_part(spark, blank):
+    # Made-up texts; the columns that the mix works with are the documents' own as well.
+    rows = [(i, None if blank == "all" or i % 2 else "some words here", "b" if i % 2 else "a", i, "x", "y") for i in range(20)]
+    rows += rows[:3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight int, start string, end string")
+    sizes = mixing.word_counts(docs).withColumn("weight", mixing.F.lit(7))
+    placed = mixing.mix_sources(sizes, mixing.cycling_weights(sizes))
+    found = placed.collect()
+    assert len(found) == 23 and all(r["weight"] == 7 and (r["taken"] == 0) == (not r["size"]) for r in found)
+    assert {r["source"]: r["target"] for r in found}["b"] == 0
+    ordered = mixing.training_order(docs, placed)
+    assert ordered.columns == docs.columns and ordered.filter("text is null").count() == 0
+    assert {r["doc_id"] for r in ordered.collect()} == (set() if blank == "all" else set(range(0, 20, 2)))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_quality_labels_that_are_all_alike(spark, label):
+    docs = table(spark, [f"made up text number {i}" for i in range(30)] + ODD)
+    found = quality.score_quality(docs, spark.createDataFrame([(i, label) for i in range(30)], "doc_id long, quality int")).collect()
+    assert len(found) == 30 + len(ODD) and all((r["score"] > 0.9) == bool(label) and (r["score"] < 0.1) == (not label) for r in found)
+
+
 def test_fingerprints_tell_copies_from_others(spark, texts):
     marked = fingerprints.fingerprint(table(spark, texts))
     rows = {r["doc_id"]: r["fingerprint"] for r in marked.collect()}
@@ -147,6 +170,22 @@ def test_recurring_lines_go_from_later_documents(spark):
     assert [rows[i]["n_dropped"] for i in range(6)] == [0, 1, 0, 0, 0, 0]
 
 
+def test_lines_of_unlike_rows_with_one_id(spark):
+    # Made-up rows: the doc_id 1 stands for two texts and for a copy of one; only the shared line goes.
+    shared = "this long notice stands in many of the documents here"
+    rows = [(1, f"first own line\n{shared}"), (1, f"{shared}\nsecond own line\nthird own line\nfourth own line"),
+            (1, f"first own line\n{shared}"), (2, f"fifth own line\n{shared}"), (None, shared), (None, None)]
+    docs = spark.createDataFrame([(i, t, "kept", 5) for i, t in rows], "doc_id long, text string, lines string, code int")
+    found = templates.drop_recurring_lines(docs).collect()
+    assert all((r["lines"], r["code"]) == ("kept", 5) for r in found)
+    told = sorted((r["doc_id"] or 0, r["text"] or "", r["n_dropped"]) for r in found)
+    lines = [line for _, text, _ in told for line in text.split("\n")]
+    assert len(told) == 6 and told[1] == (0, shared, 0) and (2, "fifth own line", 1) in told
+    # The two copies are one document: either both keep the line or both lose it.
+    assert lines.count(shared) in (2, 3) and lines.count("first own line") == 2
+    assert all(lines.count(f"{n} own line") == 1 for n in ("second", "third", "fourth", "fifth"))
+
+
 def test_short_lines_recur_if_many_documents_hold_them(spark):
     # Made-up lines: each is held by as many documents as its number of words asks for, or by one fewer.
     held = {"menu": 64, "log in": 32, "all rights reserved": 16, "page 1 of 9": 8, "released under the mit license": 4,
