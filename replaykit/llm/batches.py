@@ -8,6 +8,8 @@ Words are maximal runs of bytes other than space and the control characters 9 to
 from __future__ import annotations
 
 import gc
+import sys
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -99,13 +101,37 @@ class Words:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def shared_by_tasks(key: tuple, make: Callable[[], object], idle: float = 2.0) -> Callable[[], object]:
+    """A value that the tasks of one Python worker share while they follow each other, such as a cache
+    that pays off over many tasks. It is dropped ``idle`` seconds after its last use, so that later
+    stages, which Spark runs in the same process, get the memory back. Returns a function that gives it."""
+    shared = sys.__dict__.setdefault("_replaykit_shared", {})
+    entry = shared.get(key) or [make(), None]
+
+    def use() -> object:
+        if entry[1]:
+            entry[1].cancel()
+        shared[key] = entry
+        entry[1] = threading.Timer(idle, _drop, (shared, key))
+        entry[1].daemon = True
+        entry[1].start()
+        return entry[0]
+
+    return use
+
+
+def _drop(shared: dict, key: tuple) -> None:
+    shared.pop(key, None)
+    gc.collect()
+
+
 def append_columns(df: DataFrame, source: Column, fields: list[StructField],
                    compute: Callable[[], Callable[[pa.Array], list[pa.Array]]],
                    carry: list[str] | None = None) -> DataFrame:
     """``df`` with columns computed from ``source`` in Arrow batches.
 
     ``compute`` is called once per task and returns the function that is applied to
-    slices of the column; what that function holds is freed when the task ends. ``carry`` names the columns to keep (all by default); a
+    slices of the column. ``carry`` names the columns to keep (all by default); a
     kept column with the name of a new one is replaced by it.
     """
     new = {f.name.lower() for f in fields}
@@ -120,9 +146,6 @@ def append_columns(df: DataFrame, source: Column, fields: list[StructField],
             for start, part in slices(texts):
                 rest = [batch.column(i).slice(start, len(part)) for i in range(batch.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays(rest + work(part), names=kept + [f.name for f in fields])
-        # Spark goes on using this process for other tasks.
-        del work
-        gc.collect()
 
     return given.mapInArrow(run, schema)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from replaykit.llm.batches import append_columns, documents
+from replaykit.llm.batches import append_columns, documents, shared_by_tasks
 
 # How texts are cut before merges apply; no token crosses a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -220,11 +220,12 @@ def encode_texts(df: DataFrame, ranks_path: str | None = None, text: str = "text
         import regex
 
         find = regex.compile(SPLIT).findall
-        pieces = Pieces(Transducer(read_ranks(content)))
+        known = shared_by_tasks(("pieces", content), lambda: Pieces(Transducer(read_ranks(content))))
         # States are many small tuples without cycles, which the collector would search again and again.
         gc.set_threshold(100_000, 50, 1_000)
 
         def work(texts: pa.Array) -> list[pa.Array]:
+            pieces = known()
             packed = [b"".join(map(pieces.__getitem__, find(t))) if t else b"" for t in texts.to_pylist()]
             found = [pa.array(packed, pa.binary()), pa.array([len(p) // 4 for p in packed], pa.int64())]
             return [*found, decoded(packed, pieces.transducer.tokens)] if decode else found

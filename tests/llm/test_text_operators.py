@@ -56,7 +56,7 @@ def test_encoding_leaves_no_memory_with_the_workers(spark):
     def megabytes(batches):
         import pandas as pd
 
-        time.sleep(0.5)
+        time.sleep(4)
         for _ in batches:
             with open("/proc/self/statm") as file:
                 yield pd.DataFrame({"mb": [int(file.read().split()[1]) * 4096 / 1e6]})
