@@ -137,7 +137,8 @@ def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame
     Days are the listing pages present in the page store (optionally only those in
     ``days``). A day whose listing, statistics or match page is absent or not
     status 200, or lacks a required anchor or attribute, yields no rows and one
-    reject (its first failure in listing order). Listing order and repeated links
+    reject: its first failure, as the statistics pages of a day are all read before
+    its match pages, each in listing order. Listing order and repeated links
     are kept; links without a download link are dropped.
 
     Only pages reachable from the wanted listings are parsed, each once: every
@@ -196,8 +197,9 @@ def resolve(pages: DataFrame, base_url: str = DEFAULT_BASE_URL, days: DataFrame
                        F.lit("first stream-box anchor has no data-demo-link").alias("reason"))))
     judged = m.withColumn("_failure", failure)
     per_day = Window.partitionBy("ds")
+    turn = F.struct((F.col("_failure.stage") == STAGE_DEMO_LINKS).alias("later"), "pos")
     judged = judged.withColumn("_first_failure",
-                               F.min_by("_failure", F.when(F.col("_failure").isNotNull(), F.col("pos"))).over(per_day))
+                               F.min_by("_failure", F.when(F.col("_failure").isNotNull(), turn)).over(per_day))
     good_links = (judged.filter(F.col("_first_failure").isNull())
                   .withColumn("demo_url", F.when(F.col("demo_link").isNotNull(), absolute_url(base_url, "demo_link")))
                   .filter(F.col("demo_url").isNotNull() & (F.col("demo_url") != ""))

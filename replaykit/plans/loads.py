@@ -315,8 +315,9 @@ def ingest_days(spark: SparkSession, tables_dir: str, location: str | None = Non
     return load_days(spark, parts, location or new_run_folder(spark, "ingest"), union_all([p.select("ds") for p in parts.values()]))
 
 
-def load_days(spark: SparkSession, parts: dict[str, DataFrame], location: str, days: DataFrame) -> DataFrame:
-    """Load the parsed rows of all eight tables for ``days`` (``ds``).
+def load_days(spark: SparkSession, parts: dict[str, DataFrame], location: str, days: DataFrame,
+              completed: DataFrame | None = None) -> DataFrame:
+    """Load the parsed rows of all eight tables for ``days`` (``ds``), of which all or those in ``completed`` succeed.
 
     Creates the nine targets if absent, appends the eight parsed tables with
     first-wins keys checked against all stored history, records rejected replays,
@@ -346,7 +347,7 @@ def load_days(spark: SparkSession, parts: dict[str, DataFrame], location: str, d
     result_path = f"{location}/_report"
     report.write.mode("overwrite").parquet(result_path)
     # Completion is logged last, once every table of the day is appended.
-    (spark.read.parquet(result_path).select("ds").distinct()
+    ((spark.read.parquet(result_path) if completed is None else completed).select("ds").distinct()
      .withColumn("completed_at", F.current_timestamp())
      .write.mode("append").parquet(f"{location}/_completed"))
     return spark.read.parquet(result_path)
