@@ -311,6 +311,32 @@ def test_scan_archives_lists_top_level_rar_files(spark):
     assert [(r["ds"], os.path.basename(r["path"]), r["length"]) for r in rows] == [("2024-01-01", "70.rar", 5)]
 
 
+def test_staging_tree_lists_archives_of_all_days(spark):
+    from replaykit.session import new_run_folder
+    from replaykit.sources.staging import list_archives, write_files
+
+    # Made-up files: only those directly in a day's folder with the right suffix are archives.
+    names = {"/tmp/2024-01-01/70.rar": b"PK", "/tmp/2024-01-01/_71.rar": b"", "/tmp/2024-01-02/.72.rar": b"abc", "/tmp/2024-01-02/70.rar": None,
+             "/tmp/2024-01-02/73.RAR": b"x", "/tmp/2024-01-02/70/inner.rar": b"y", "/tmp/notes/74.rar": b"z", "/tmp/75.rar": b"z"}
+    root = new_run_folder(spark, "staging-test")
+    assert list_archives(spark, root).count() == 0
+    files = spark.createDataFrame(list(names.items()), "path string, content binary")
+    for _ in range(2):
+        write_files(files, root)
+    assert {tuple(r) for r in list_archives(spark, root).collect()} == {
+        (p[5:15], p, len(names[p] or b"")) for p in list(names)[:4]}
+    with pytest.raises(Exception, match="outside of the staging tree"):
+        write_files(files.selectExpr("'/../../x.rar' AS path", "content"), root)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_scanned_archives_equal_the_table(spark, folder):
+    d = tables_dir(folder)
+    want = {(r["ds"], r["path"], r["length"]) for r in read_table(spark, d, "replay_archives").select("ds", "path", "length").collect()}
+    rows = archives.scan_archives(spark, d).collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
 def test_constraint_failure_mode(spark):
     from replaykit.operators.load import plan_load
 
