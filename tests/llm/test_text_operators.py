@@ -211,6 +211,17 @@ def test_word_scores_equal_direct_counts(spark, texts):
         assert rows[i]["base_score"] == pytest.approx(base) and -1e9 < rows[i]["score"] < 0
 
 
+def test_longer_unknown_words_are_less_likely(spark, texts):
+    # Made-up words of random letters, far less likely than the smallest float; one of them is learned from once.
+    made = random.Random(7)
+    long = ["".join(made.choices("abcdeno", k=n)) for n in (2_000, 6_000, 3_000)]
+    df = table(spark, texts + long)
+    found = {r["doc_id"]: r["score"] for r in contextmix.score_texts(df, ~df["doc_id"].isin(len(texts), len(texts) + 1)).collect()}
+    short, longer = found[len(texts)], found[len(texts) + 1]
+    assert short < -1_000 and 2.7 < longer / short < 3.3
+    assert all(math.isfinite(s) for s in found.values()) and found[len(texts) + 2] > -20
+
+
 @pytest.mark.parametrize(("label", "score"), [("quality", quality.score_quality), ("toxic", toxicity.score_toxicity)])
 def test_classifiers_on_texts_not_learned_from(spark, label, score):
     made = random.Random(3)
