@@ -131,7 +131,9 @@ def recurring_lines(docs: DataFrame, least_documents: int = 2) -> DataFrame:
     held = lines.join(templates, ["leaf", "code"])
     first = held.groupBy("leaf", "template").agg(
         F.min("doc").alias("first"), F.count_distinct("doc").alias("n"), F.min("words").alias("least")).filter(
-        F.col("n") >= least_documents * F.pow(F.lit(2), ENOUGH_WORDS - F.col("least")))
+        F.col("n") >= least_documents * F.pow(F.lit(2), ENOUGH_WORDS - F.col("least"))).drop("n", "least")
+    # As a table of its own, it joins without tying all lines of a frequent template to one task.
+    first = stored(first, "recurring-templates")
     return held.join(first, ["leaf", "template"]).filter("doc > first").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
