@@ -1,19 +1,25 @@
 """Exact search for the rows of highest inner product, term at a time.
 
-Rows are sparse: arrays of terms and integer weights. Candidates and queries are dealt
-into blocks, and every pair of blocks is one task's work: it indexes the candidates by
-term (postings), adds each query term's weighted postings into a dense array of scores,
-and selects the best. The best of all blocks are merged per query. A block holds a fixed
-number of rows, so memory does not depend on the size of the table.
+Rows are sparse: arrays of terms and integer weights. One block of queries at a time goes to
+all tasks, and each task reads its candidates where they lie: it indexes them by term
+(postings), adds each query term's weighted postings into a dense array of scores, selects
+the best and merges them with those it has. The best of all tasks are merged per query. No
+candidate is shuffled, and memory depends on the sizes of the blocks, not of the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaykit.llm.order import stored
+from replaykit.session import new_run_folder
+
 QUERY_BLOCK = 16_384
 CANDIDATE_BLOCK = 8_192
 
@@ -63,6 +69,27 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
 
 
+def search_task(queries: pd.DataFrame, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` of a task's candidates for each query."""
+    best_rows, waiting = None, []
+
+    def merged() -> pd.DataFrame:
+        found = search_block(queries, pa.Table.from_batches(waiting).to_pandas(), k)
+        if best_rows is not None:
+            found = pd.concat([best_rows, found]).sort_values(["query_id", "score", "id"], ascending=[True, False, True])
+            found = found[found.groupby("query_id").cumcount() < k]
+        return found
+
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= CANDIDATE_BLOCK:
+            best_rows, waiting = merged(), []
+    if waiting:
+        best_rows = merged()
+    if best_rows is not None:
+        yield pa.RecordBatch.from_pandas(best_rows[["query_id", "id", "score"]].astype("int64"), preserve_index=False)
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """For each query the ``k`` candidates of highest score: ``query_id, rank, id, score``.
 
@@ -73,22 +100,22 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     count as one row each as candidates; repeated queries are answered once.
     Sums beyond 64 bits wrap around.
     """
-    rows = ["id", "terms", "weights"]
-    queries = queries.select(*rows).dropna().dropDuplicates(["id"])
+    spark, rows = queries.sparkSession, ["id", "terms", "weights"]
+    queries = stored(queries.select(*rows).dropna().dropDuplicates(["id"]), "queries")
     candidates = candidates.select(*rows).dropna()
-    n_queries = -(-queries.count() // QUERY_BLOCK) or 1
-    n_candidates = -(-candidates.count() // CANDIDATE_BLOCK) or 1
-
-    def deal(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    blocks = deal(queries, "q", n_queries, "c", n_candidates).groupBy("q", "c").cogroup(
-        deal(candidates, "c", n_candidates, "q", n_queries).groupBy("q", "c"))
-    found = blocks.applyInPandas(lambda a, b: search_block(a, b, k), "query_id long, id long, score long")
+    # Tasks of less than a block would only add results to merge.
+    candidates = candidates.coalesce(-(-candidates.count() // CANDIDATE_BLOCK) or 1)
+    n_blocks = -(-queries.count() // QUERY_BLOCK) or 1
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "id", "score")
+    path = new_run_folder(spark, "nearest")
+    for block in range(n_blocks):
+        chosen = queries.filter(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).toArrow().to_pandas()
+        sent = spark.sparkContext.broadcast(chosen)
+        found = candidates.mapInArrow(lambda batches, sent=sent: search_task(sent.value, batches, k), "query_id long, id long, score long")
+        found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+            "query_id", "rank", "id", "score").write.mode("append").parquet(path)
+        sent.destroy()
+    return spark.read.schema("query_id long, rank int, id long, score long").parquet(path)
 
 
 def integer_vectors(vectors: DataFrame, vector: str = "embedding", scale: int = 1024) -> DataFrame:

@@ -84,6 +84,28 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_in_many_blocks(spark, monkeypatch):
+    """Repeated ids, ties across tasks and several blocks of queries, against a plain search."""
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 16)
+    rng = random.Random(5)
+    rows = [(i % 90, [0, 1, 2], [rng.randint(-2, 2) for _ in range(3)]) for i in range(100)] + [(200, None, None), (None, [0], [1])]
+    given = spark.createDataFrame(rows, "id long, terms array<int>, weights array<long>").repartition(9)
+    asked = spark.createDataFrame(rows[20:60], given.schema)
+    got = sorted((r["query_id"], r["rank"], r["id"], r["score"]) for r in topk.top_k(asked, given, 4).collect())
+    want = []
+    for query, _, weights in rows[20:60]:
+        scores = sorted((-sum(a * b for a, b in zip(weights, w, strict=True)), i) for i, _, w in rows[:100] if i != query)
+        want += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(scores[:4])]
+    assert got == sorted(want)
+
+
+def test_top_k_of_empty_tables(spark):
+    given = spark.createDataFrame([(1, [0], [1])], "id long, terms array<int>, weights array<long>")
+    for queries, candidates in ((given.limit(0), given), (given, given.limit(0)), (given, given)):
+        assert topk.top_k(queries, candidates).collect() == []
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 50])
 def test_shards_are_even_gapless_and_invertible(spark, n):
     rows = sharding.shard_rows(spark.range(n).withColumnRenamed("id", "doc_id"), 3, ["doc_id"]).collect()
