@@ -111,3 +111,25 @@ def player_name_variants(states: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_names"), F.sort_array(F.collect_list("name")).alias("names"),
                  (F.count_distinct(folded) == 1).alias("trivial"))
             .filter(F.col("n_names") > 1))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column of ``rows``: ``position`` from 1, ``column_name``, ``n_rows``, ``n_nulls``, ``n_nans``
+    and ``n_distinct`` (exact, NULL left out; all NaN are one value and 0.0 equals -0.0).
+
+    Equal values of a column are counted map-side before they are shuffled, so a flag or a map name
+    costs a few rows per task. A table without rows still gives a row for every column.
+    """
+    cells = []
+    for position, field in enumerate(rows.schema.fields, 1):
+        value, double = F.col(f"`{field.name}`"), field.dataType.typeName() == "double"
+        cells.append(F.struct(F.lit(position).alias("position"), (value + F.lit(0.0) if double else value).cast("string").alias("value"),
+                              (F.coalesce(F.isnan(value), F.lit(False)) if double else F.lit(False)).alias("nan")))
+    values = rows.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell.position", "cell.value", "cell.nan").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_nulls"),
+        F.sum(F.when(F.col("nan"), F.col("n"))).alias("n_nans"), F.count("value").alias("n_distinct"))
+    names = rows.sparkSession.createDataFrame(list(enumerate(rows.columns, 1)), "position INT, column_name STRING")
+    return names.join(counts, "position", "left").select("position", "column_name", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_nulls", "n_nans", "n_distinct")])

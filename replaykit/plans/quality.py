@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality as q
+from ..operators.dedup import union_all
+from ..operators.load import create_tables, load_table, read_target
 from ..schemas import MAX_TEXT, TABLES, spec
+from ..session import new_run_folder
 from ..sources.tables import read_all_events, read_events
+from .loads import for_each_table
 
 MATCH_ID_SQL = "regexp_extract(replace(archive, '.rar', ''), '[^/]*$')"
 
@@ -80,3 +85,15 @@ def archive_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player ids recorded under several names."""
     return q.player_name_variants(read_events(spark, tables_dir, "player_frames"))
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the eight event tables once, then count missing and different values of every stored column."""
+    location = new_run_folder(spark, "profile")
+    create_tables(spark, location)
+
+    def profile(table: str) -> DataFrame:
+        load_table(spark, read_events(spark, tables_dir, table), location, table, rejects_path=f"{location}/_rejects/table={table}")
+        return q.column_profile(read_target(spark, location, table)).select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(for_each_table(profile))
