@@ -244,6 +244,32 @@ def test_longer_unknown_words_are_less_likely(spark, texts):
     assert all(math.isfinite(s) for s in found.values()) and found[len(texts) + 2] > -20
 
 
+def test_language_model_learns_from_every_word(spark):
+    # Made-up words, most of them met once; small blocks, so that beginnings go on in others.
+    made = random.Random(8)
+    told = sorted({"".join(made.choices("abcde", k=made.randrange(1, 9))).encode() for _ in range(3_000)})
+    counts = [made.choice([0, 1, 1, 1, 2, 50]) for _ in told]
+
+    def fitted(size):
+        rows = [(told[i:i + size], counts[i:i + size]) for i in range(0, len(told), size)]
+        blocks = spark.createDataFrame(rows, "word array<binary>, n array<long>").repartition(3)
+        return contextmix.fit(blocks)(), [contextmix.Block(w, np.array(n, float)) for w, n in rows]
+
+    (whole, (block,)), (split, parts) = fitted(len(told)), fitted(170)
+    assert whole.table[:256].sum() == 8 * sum(n * (len(w) + 1) for w, n in zip(told, counts, strict=True))
+    for name in ("weights", "refined"):
+        assert np.allclose(getattr(whole, name), getattr(split, name), atol=1e-4)
+    scores = [split.spell(b) for b in parts]
+    assert np.allclose(np.concatenate(scores), whole.spell(block), atol=1e-3)
+    # After a whole beginning, the counts are those of all learned words that begin so.
+    begun = Counter()
+    for word, n in zip(told, counts, strict=True):
+        for i in range(len(word) + 1):
+            begun[word[:i]] += n
+    first = next(block.whole_counts(whole.shared, whole.totals))[block.pairs]
+    assert first.tolist() == [begun[w[:i]] for w in told for i in range(len(w) + 1)]
+
+
 @pytest.mark.parametrize(("label", "score"), [("quality", quality.score_quality), ("toxic", toxicity.score_toxicity)])
 def test_classifiers_on_texts_not_learned_from(spark, label, score):
     made = random.Random(3)
