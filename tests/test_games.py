@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from replaykit.plans import games
@@ -72,3 +74,18 @@ def test_long_flash_takes_the_exact_path(spark):
     got = {r["pos"]: (r["victimBlinded"], r["attackerBlinded"], r["flashThrowerSteamID"])
            for r in g.attribute_flashes(kills, flashes).collect()}
     assert got == {0: (True, False, "t1"), 1: (True, True, "t3")}
+
+
+def test_states_are_spread_by_their_size(spark):
+    # Made-up states, planned only: four times as many rows must go to four times as many tasks.
+    from replaykit.operators import games as g
+
+    def tasks(n):
+        event = ["'a' archive", "'d' demo", "cast(id as int) pos", "1 roundNum", "cast(id as int) tick"]
+        states = spark.range(n).selectExpr(*event, "id steamID", "'n' name", "'t' team", "'CT' side",
+                                           *[f"1.0D {c}" for c in ("x", "y", "z", "viewX", "viewY")])
+        kills = spark.range(10).selectExpr(*event, "id attackerSteamID", "id victimSteamID")
+        plan = g.attach_player_state(kills, states)._jdf.queryExecution().optimizedPlan().toString()
+        return max(int(found) for found in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan))
+
+    assert tasks(40_000_000) == pytest.approx(4 * tasks(10_000_000), rel=0.05)
