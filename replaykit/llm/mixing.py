@@ -6,7 +6,8 @@ part is repeated, up to a stated number of passes, and what it can't fill goes t
 others by weight. Within a source documents stand in shuffled order. A document's place in
 that order is a count of words, and inverting the source's cumulative demand tells at which
 moment of the run that count is reached: the document's position. Sorting all sources
-together by position gives the training order.
+together by position merges them into one run, the training order, in which every
+document has its places.
 """
 
 from __future__ import annotations
@@ -47,9 +48,9 @@ def mix_sources(df: DataFrame, sources: DataFrame, passes: int = 3, seed: int =
     ``df`` has ``doc_id``, ``source`` and ``size`` (words); ``sources`` has a row for each
     source (null is one as well) with ``start`` and ``end``, its weights (above 0). Adds
     ``source_size``, ``target``, ``taken`` (words the mix takes of the document, repeats
-    counted) and ``places``, an array of ``position`` (0 to 1) and ``words``, one for each
-    pass that takes part of the document. The words taken from a source sum up to its
-    target, rounded; the document at the border is taken in part.
+    counted) and ``places``, an array of ``position`` (0 to 1), ``start`` (words of the whole run
+    before it) and ``words``, one for each pass that takes part of the document. The words taken
+    from a source sum up to its target, rounded; the document at the border is taken in part.
     """
     sizes = df.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = sizes.alias("a").join(sources.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source"))).select(
@@ -70,9 +71,20 @@ def mix_sources(df: DataFrame, sources: DataFrame, passes: int = 3, seed: int =
                         words.cast("long").alias("words"))
 
     turns = F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), place)
-    return rows.withColumn("places", F.filter(turns, lambda p: p["words"] > 0)).withColumn(
-        "taken", F.aggregate("places", F.lit(0).cast("long"), lambda a, p: a + p["words"])).drop(
-        "__source", "__shuffle", "__before", "__start", "__end")
+    placed = rows.withColumn("places", F.filter(turns, lambda p: p["words"] > 0)).withColumn(
+        "taken", F.aggregate("places", F.lit(0).cast("long"), lambda a, p: a + p["words"]))
+    return merge_sources(stored(placed.drop("__source", "__shuffle", "__start", "__end"), "placed"))
+
+
+def merge_sources(placed: DataFrame) -> DataFrame:
+    """Sort the places of all sources together by position and add to each its ``start`` in the run.
+    Within its source a row that has places is known by ``__before``, which goes."""
+    places = placed.select(F.col("source").alias("__of"), F.col("__before").alias("__at"), F.posexplode("places").alias("__turn", "__place"))
+    run = running_sum(places.select("__of", "__at", "__turn", "__place.*"), F.col("words"), ["position", "__of", "__turn", "__at"], "start")
+    merged = run.groupBy("__of", "__at").agg(F.array_sort(F.collect_list(F.struct("position", "start", "words"))).alias("__places"))
+    same = F.col("source").eqNullSafe(F.col("__of")) & (F.col("__before") == F.col("__at")) & (F.col("taken") > 0)
+    return placed.join(merged, same, "left").withColumn("places", F.coalesce("__places", F.array().cast(merged.schema["__places"].dataType))).drop(
+        "__of", "__at", "__places", "__before")
 
 
 def training_order(df: DataFrame, placed: DataFrame) -> DataFrame:
@@ -81,10 +93,9 @@ def training_order(df: DataFrame, placed: DataFrame) -> DataFrame:
     ``placed`` comes from ``mix_sources``. Rows that share a doc_id (null is one as well) stay
     together, at the first places that any of them has. Documents without words have none.
     """
-    first = placed.filter(F.size("places") > 0).groupBy("doc_id").agg(F.min("places.position").alias("__positions"))
-    places = first.select(F.col("doc_id").alias("__id"), F.explode("__positions").alias("__position"))
-    return df.join(places, F.col("doc_id").eqNullSafe(F.col("__id"))).repartitionByRange("__position", "__id").sortWithinPartitions(
-        "__position", "__id").select(*[df[f"`{c}`"] for c in df.columns])
+    first = placed.filter(F.size("places") > 0).groupBy("doc_id").agg(F.min("places.start").alias("__starts"))
+    places = first.select(F.col("doc_id").alias("__id"), F.explode("__starts").alias("__start"))
+    return df.join(places, F.col("doc_id").eqNullSafe(F.col("__id"))).repartitionByRange("__start").sortWithinPartitions("__start").select(*[df[f"`{c}`"] for c in df.columns])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -103,7 +114,7 @@ def cycling_weights(rows: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark, tables: str) -> DataFrame:
-    """How many words of each document a mix of all sources by cycling weights takes."""
+    """How many words of each document a mix of all sources by cycling weights takes, and where they stand in the run."""
     rows = stored(word_counts(documents(spark, tables)), "word-counts")
     return mix_sources(rows, cycling_weights(rows)).select(
         "doc_id", "size", "source_size", "target", "taken", "places")

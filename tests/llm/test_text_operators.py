@@ -131,6 +131,23 @@ def test_mix_meets_its_targets(spark):
     assert all(r["taken"] <= 3 * r["size"] and all(0 <= p["position"] <= 1 for p in r["places"]) for r in mixed)
 
 
+def test_sources_merge_into_one_run(spark):
+    # Made-up sizes; the first source fades from four times the other's weight to as much.
+    rows = spark.createDataFrame([(i // 2, "a" if i % 2 else None, i % 7) for i in range(2_000)] + [(1, "a", 3)] * 2, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([("a", 4.0, 1.0), (None, 1.0, 1.0)], "source string, start double, end double")
+    mixed = mixing.mix_sources(rows, weights).collect()
+    run = sorted((p["start"], p["position"], p["words"], r["source"]) for r in mixed for p in r["places"])
+    ends = [0]
+    for start, _, words, _ in run:
+        assert start == ends[-1]
+        ends.append(start + words)
+    assert len(mixed) == 2_002 and ends[-1] == sum(r["taken"] for r in mixed)
+    assert [p for _, p, _, _ in run] == sorted(p for _, p, _, _ in run)
+    early, late = ([(w, s) for _, _, w, s in part] for part in (run[:len(run) // 5], run[-len(run) // 5:]))
+    share = [sum(w for w, s in part if s) / sum(w for w, _ in part) for part in (early, late)]
+    assert share[0] > 0.75 and share[1] < 0.65
+
+
 @pytest.mark.parametrize("blank", ["b", "all"])
 def test_sources_without_words_take_no_part(spark, blank):
     # Made-up texts; the columns that the mix works with are the documents' own as well.
