@@ -89,3 +89,28 @@ def test_states_are_spread_by_their_size(spark):
         return max(int(found) for found in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan))
 
     assert tasks(40_000_000) == pytest.approx(4 * tasks(10_000_000), rel=0.05)
+
+
+def test_states_that_compress_well_are_spread_by_their_rows(spark, tmp_path):
+    # Made-up states that are all alike: eight million take next to nothing on disk, but not in memory.
+    from replaykit.operators import games as g
+
+    event = ["'a' archive", "'d' demo", "1 pos", "1 roundNum", "1 tick"]
+    spark.range(8_000_000).selectExpr(*event, "1L steamID", "'n' name", "'t' team", "'CT' side",
+                                      *[f"1.0D {c}" for c in ("x", "y", "z", "viewX", "viewY")]
+                                      ).write.parquet(str(tmp_path / "states"))
+    kills = spark.range(10).selectExpr(*event, "id attackerSteamID", "id victimSteamID")
+    plan = g.attach_player_state(kills, spark.read.parquet(str(tmp_path / "states")))._jdf.queryExecution()
+    parts = max(int(n) for n in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan.optimizedPlan().toString()))
+    assert 8_000_000 / parts <= 500_000
+
+
+def test_parts_grow_before_writing_tasks_must_sort(spark):
+    # Planned only: the row counts are made up.
+    from replaykit.operators.sizing import spread_by_rows
+
+    def parts(rows):
+        plan = spread_by_rows(spark.range(1), rows, "id", task_rows=1000)._jdf.queryExecution().optimizedPlan()
+        return int(re.search(r"RepartitionByExpression \[.*\], (\d+)", plan.toString())[1])
+
+    assert [parts(n) for n in (100_000, 200_000, 2_000_000, 4_000_000)] == [100, 200, 200, 400]
